@@ -7,6 +7,7 @@ body. Retries repeat a cmd_id; the copy received first is the request.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,10 +33,23 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, LOG)
 
 
+def stream_path(root: str, name: str = LOG) -> str:
+    """Path for a file stream over a table.
+
+    A table is usually a folder of files that new files land in; a table
+    stored as one file is addressed through a one-name glob, since a file
+    stream source needs a folder or a pattern.
+    """
+    path = table_path(root, name)
+    if os.path.isfile(path):
+        return f"{root.rstrip('/')}/{{{name}.parquet}}"
+    return path
+
+
 def read_log_stream(spark: SparkSession, root: str, max_files: int = 1) -> DataFrame:
     """The request log as a file stream with the declared schema."""
     return (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", max_files)
-            .parquet(table_path(root, LOG)))
+            .parquet(stream_path(root)))
 
 
 def deduplicate(log: DataFrame) -> DataFrame:

@@ -34,8 +34,6 @@ from tradepost.sources import commands as cmd
 from tradepost.sources.commands import field
 from tradepost.sources.tables import tables
 
-NULL_S = F.lit(None).cast("string")
-NULL_L = F.lit(None).cast("long")
 
 
 def _key() -> Column:
@@ -58,7 +56,7 @@ def _first_eligible(df: DataFrame, target: str, eligible: Column) -> DataFrame:
 
 def _decide(checks_in_order: list[tuple[Column, str]]) -> Column:
     """The first failing check's reason, or null."""
-    out = NULL_S
+    out = F.lit(None).cast("string")
     for cond, reason in reversed(checks_in_order):
         out = F.when(F.coalesce(cond, F.lit(False)), F.lit(reason)).otherwise(out)
     return out

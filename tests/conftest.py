@@ -27,3 +27,15 @@ def root():
 @pytest.fixture(scope="session")
 def small_root():
     return data_root("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_root():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def con_odd(odd_root):
+    from tests.oracle import duck
+
+    return duck(odd_root)

@@ -12,7 +12,6 @@ from tradepost.sources.tables import tables
 
 # Relative standard deviation of the HyperLogLog++ sketches.
 REACH_RSD = 0.01
-ACTIVE_RSD = 0.005
 
 
 def approx_listing_reach(log: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
@@ -27,11 +26,20 @@ def approx_listing_reach_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_listing_reach(cmd.read_log(spark, root))
 
 
-def approx_daily_active_members(log: DataFrame, rsd: float = ACTIVE_RSD) -> DataFrame:
-    """Approximate distinct members issuing any request per UTC day of sent_at."""
-    a = log.filter(F.col("actor_id").isNotNull())
-    return a.groupBy(F.to_date("sent_at").alias("day")).agg(
-        F.approx_count_distinct("actor_id", rsd).cast("long").alias("members"))
+def approx_daily_active_members(log: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct members issuing any request per UTC day of sent_at.
+
+    By default the count is exact: (day, member) pairs are de-duplicated
+    map-side and counted per day, which shuffles no more than the distinct
+    pairs. A dense HyperLogLog++ buffer per day and task (about 48 KB at 0.5 %
+    error) is costlier than that once days are many and tasks are many, so
+    the sketch is used only when ``rsd`` is given.
+    """
+    a = log.filter(F.col("actor_id").isNotNull()).select(F.to_date("sent_at").alias("day"), "actor_id")
+    if rsd is not None:
+        return a.groupBy("day").agg(F.approx_count_distinct("actor_id", rsd).cast("long").alias("members"))
+    pairs = a.distinct()
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("members"))
 
 
 def approx_daily_active_members_job(spark: SparkSession, root: str) -> DataFrame:

@@ -119,3 +119,39 @@ def save_counts(root: str) -> dict:
         else:
             out[r.target_id] = (adds, removes + 1, max(0, c - 1))
     return out
+
+
+def kyc(root: str) -> dict:
+    log = dedup_log(root)
+    checks = table(root, "identity_checks")
+    main = checks.sort_values("id").drop_duplicates("user_id")
+    status = {r.user_id: r.status for r in main.itertuples()}
+    main_id = {r.user_id: r.id for r in main.itertuples()}
+    check_user = {r.id: r.user_id for r in checks.itertuples()}
+    out = {}
+    for r in log[log.verb.isin(["kyc_submit", "kyc_approve", "kyc_reject"])].itertuples():
+        b = body(r.body) or {}
+        if r.verb == "kyc_submit":
+            fields = [b.get(k) for k in ("sa_id_number", "date_of_birth", "id_front_path", "selfie_path")]
+            if pd.isna(r.actor_id) or r.actor_role != "seller":
+                out[r.cmd_id] = "forbidden"
+            elif any(v is None or v == "" for v in fields):
+                out[r.cmd_id] = "invalid"
+            elif not luhn13(str(b["sa_id_number"])):
+                out[r.cmd_id] = "bad_id_number"
+            elif status.get(r.actor_id) in ("pending", "approved"):
+                out[r.cmd_id] = "exists"
+            else:
+                out[r.cmd_id] = None
+                status[r.actor_id] = "pending"
+        else:
+            if pd.isna(r.actor_id) or r.actor_role != "admin":
+                out[r.cmd_id] = "forbidden"
+            elif pd.isna(r.target_id) or r.target_id not in check_user:
+                out[r.cmd_id] = "not_found"
+            else:
+                out[r.cmd_id] = None
+                user = check_user[r.target_id]
+                if main_id.get(user) == r.target_id:
+                    status[user] = "approved" if r.verb == "kyc_approve" else "rejected"
+    return out

@@ -72,3 +72,35 @@ def test_ledger_last_balance_is_sum_of_deltas(spark, root):
         F.max_by("balance_after", F.struct("created_at", "id")).alias("balance_after")).collect()}
     total = {r.user_id: r.ledger_balance for r in wallet.ledger_balance(load(spark, root, "wallet_entries")).collect()}
     assert {k: Decimal(v) for k, v in last.items()} == {k: Decimal(v) for k, v in total.items()}
+
+
+def test_kyc_matches_sequential_replay(spark, root):
+    got = {r.cmd_id: r.rejection for r in settle.settle_kyc_job(spark, root).collect()}
+    want = brute.kyc(root)
+    diff = [(k, got.get(k), want[k]) for k in want if got.get(k) != want[k]]
+    assert not diff, diff[:5]
+    assert got.keys() == want.keys()
+
+
+def test_field_rules(spark):
+    from tradepost.plans.quality import validate_records
+
+    # Made-up registration and listing requests for the test, including a cut-off body.
+    rows = [
+        (1, "register", '{"first_name":"Al","last_name":"Nkosi","email":"al@x.co","password":"longenough","role":"buyer"}'),
+        (2, "register", '{"first_name":"A","last_name":"","email":"a@@x.co","password":"short","role":"admin"}'),
+        (3, "register", '{"first_name":"Zoë'),
+        (4, "listing_create", '{"category_id":"x1","title":"Lamp","price":"12.5","condition":"mint","delivery_option":"both"}'),
+        (5, "listing_create", '{"category_id":3,"title":"Lovely lamp","price":12.5,"condition":"New","delivery_option":"pickup"}'),
+        (6, "register", '{"first_name":"0","last_name":"Ab","email":"a b@x.co","password":"12345678","role":"seller"}'),
+    ]
+    log = spark.createDataFrame(rows, "cmd_id long, verb string, body string") \
+        .withColumn("received_at", F.current_timestamp())
+    got = {r.cmd_id: (r.valid, dict(r.errors)) for r in validate_records(log).collect()}
+    assert got[1] == (True, {})
+    assert got[2] == (False, {"first_name": "min", "last_name": "required", "email": "email",
+                              "password": "min", "role": "in"})
+    assert got[3] == (False, {f: "required" for f in ("first_name", "last_name", "email", "password", "role")})
+    assert got[4] == (False, {"category_id": "numeric", "title": "min", "condition": "in"})
+    assert got[5] == (True, {})
+    assert got[6] == (False, {"email": "email"})

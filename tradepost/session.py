@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,14 +35,40 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
     On a cluster this setting names shared storage and is always used as is.
-    Only when it is unset (a local run or a test) is a fresh local folder
-    created and recorded in the session.
+    Only a local session may leave it unset: a fresh local folder is then
+    created and recorded in the session. Elsewhere each executor would write
+    to its own disk, so an unset folder is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
         return current
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines share (master {master})")
     folder = tempfile.mkdtemp(prefix="tradepost-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+class Stored:
+    """Tables that one job writes to the shared folder for its own use.
+
+    A stored table is computed once, cuts the lineage and outlives the
+    executor that wrote it. The folder is new for each instance; ``drop``
+    removes a table that the same instance wrote and no longer needs.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.spark = spark
+        self.folder = f"{checkpoint_dir(spark)}/tradepost-{purpose}-{uuid.uuid4().hex}"
+        self.paths: dict[str, str] = {}
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        self.paths[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

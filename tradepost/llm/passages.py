@@ -159,19 +159,19 @@ def _shared(packed: DataFrame, both: bool) -> DataFrame:
         yield from compare(hashes, docs)
 
     parts = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "doc_id long, hashes array<long>")
-    return parts.groupBy("doc_id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+    return parts.groupBy(F.col("doc_id").alias("doc_key")).agg(F.flatten(F.collect_list("hashes")).alias("_hashes"))
 
 
-def _pack(texts: DataFrame, both: bool, buckets: int, window: int) -> DataFrame:
+def _pack(texts: DataFrame, both: bool, buckets: int, window: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The anchors of all texts, or, given the shared anchors of each, the windows around them."""
-    near = "hashes" in texts.columns
+    near = "_hashes" in texts.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, keys, total = [], [], 0
-        for part in text_slices(batches, "text"):
-            shared = part.column("hashes").to_pylist() if near else [None] * part.num_rows
-            for doc, text, known in zip(part.column("doc_id").to_pylist(), as_bytes(part, "text"), shared, strict=True):
-                words = _word_hashes(text.split())
+        for part in text_slices(batches, text):
+            shared = part.column("_hashes").to_pylist() if near else [None] * part.num_rows
+            for doc, x, known in zip(part.column(key).to_pylist(), as_bytes(part, text), shared, strict=True):
+                words = _word_hashes(x.split())
                 some = windows_near(words, np.array(known, np.int64).view(np.uint64), window) if near else anchors(words, window)
                 found.append(some)
                 keys.append(np.full(len(some), doc, np.int64))
@@ -185,14 +185,6 @@ def _pack(texts: DataFrame, both: bool, buckets: int, window: int) -> DataFrame:
     return texts.mapInArrow(run, _PACKED)
 
 
-def repeated_windows(docs: DataFrame, key: str, text: str, window: int) -> DataFrame:
-    """(doc_id, hashes): the windows of each document that a document with a smaller key has too."""
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    places = _shared(_pack(texts, True, buckets, window), True)
-    return _shared(_pack(texts.join(places, "doc_id"), False, buckets, window), False)
-
-
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """All rows and columns of ``docs``, with repeated passages cut from the text, and n_words and n_removed.
 
@@ -200,14 +192,21 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     text from which words were cut has its other words joined by blanks; any
     other text, a null or empty one included, stays as it is. Rows with a null
     key are left alone and hold nothing against others. Rows that repeat a key
-    do not count against each other.
+    do not count against each other. Columns named n_words or n_removed are
+    replaced.
     """
     if window < PERIOD + 1:
         raise ValueError(f"window must have more than {PERIOD} words")
     limit_batches(docs.sparkSession)
-    found = repeated_windows(docs, key, text, window).select(F.col("doc_id").alias("_doc"), F.col("hashes").alias("_hashes"))
-    own = docs.withColumn("_key", F.col(key).cast("long"))
-    joined = own.join(found, own["_key"] == found["_doc"], "left").drop("_key", "_doc", "n_words", "n_removed")
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.drop("n_words", "n_removed").withColumn("_key", F.col(key).cast("long"))
+    own = docs.filter("_key is not null")
+    places = _shared(_pack(own.select(F.col("_key").alias("doc_id"), F.col(text).alias("text")), both=True, buckets=buckets, window=window), True)
+    # Both joins take the same rows and columns, so that the texts are shuffled once and read twice.
+    near = own.join(places, own["_key"] == places["doc_key"])
+    found = _shared(_pack(near, key="_key", text=text, both=False, buckets=buckets, window=window), False)
+    joined = own.join(found, own["_key"] == found["doc_key"], "left").drop("doc_key").unionByName(
+        docs.filter("_key is null"), allowMissingColumns=True).drop("_key")
     names = [c for c in joined.columns if c != "_hashes"]
     schema = joined.select(*names, F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
 

@@ -156,16 +156,12 @@ def sequential_fold(
     return part.mapInPandas(run, schema)
 
 
-def global_positions(df: DataFrame, order: Sequence[Column], out: str, parts: int | None = None) -> DataFrame:
+def global_positions(df: DataFrame, order: Sequence[Column], out: str, chunk: Column, descending: bool = False) -> DataFrame:
     """Add ``out`` = 1-based position of each row in one total order, without
     sending all rows to one task.
 
-    Rows are range-partitioned on the order (Spark samples the boundaries,
-    as a sort does), each range is a chunk, and positions are the chunked
-    running count above.
+    ``chunk`` cuts the order into runs of rows, as in ``running_total``. It is
+    computed from the row's own values, so that every evaluation of the rows
+    puts each of them into the same chunk.
     """
-    spark = df.sparkSession
-    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    out_df = running_total(ranged, [], order, F.lit(1).cast("long"), out, F.col("_range"))
-    return out_df.drop("_range")
+    return running_total(df, [], order, F.lit(1).cast("long"), out, chunk, descending)

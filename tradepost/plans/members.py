@@ -28,7 +28,7 @@ def user_directory(members: DataFrame, shops: DataFrame, status_filter: str | No
         "id", "first_name", "last_name", "email", "role", "status", "created_at",
         F.coalesce("_ts", F.lit(0)).cast("int").alias("total_sales"),
         F.coalesce("_vs", F.lit("unverified")).alias("verification_status"))
-    out = global_positions(j, [F.col("created_at").desc(), F.col("id").desc()], "position")
+    out = global_positions(j, [F.col("created_at").desc(), F.col("id").desc()], "position", day_chunk("created_at"), True)
     return out.select("position", "id", "first_name", "last_name", "email", "role", "status", "created_at",
                       "total_sales", "verification_status")
 
@@ -160,7 +160,7 @@ def verification_queue(checks_df: DataFrame, members: DataFrame, shops: DataFram
                     text.present("id_back_path").alias("has_back"),
                     text.present("selfie_path").alias("has_selfie"),
                     text.present("address_proof_path").alias("has_address_proof"))
-    out = global_positions(rows, [F.col("submitted_at").asc(), F.col("id").asc()], "position")
+    out = global_positions(rows, [F.col("submitted_at").asc(), F.col("id").asc()], "position", day_chunk("submitted_at"))
     return out.select("position", *rows.columns)
 
 
@@ -186,7 +186,7 @@ def fraud_flag_queue(flags: DataFrame) -> DataFrame:
     f = flags.filter(F.col("status") == "open").select(
         "id", "flagged_type", "flagged_id", "reason", "severity", "flagged_by", "created_at")
     total = f.agg(F.count(F.lit(1)).alias("total"))
-    out = global_positions(f, [F.col("created_at").desc(), F.col("id").desc()], "position")
+    out = global_positions(f, [F.col("created_at").desc(), F.col("id").desc()], "position", day_chunk("created_at"), True)
     return out.crossJoin(F.broadcast(total)).select("position", *f.columns, "total")
 
 

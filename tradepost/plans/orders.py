@@ -214,9 +214,8 @@ def escrow_overview(escrow, purchases, listings, members, as_of=None) -> DataFra
     secs = (F.unix_micros(now) - F.unix_micros(F.col("held_at"))) / F.lit(3_600_000_000)
     j = j.withColumn("age_hours", F.round(secs.cast("decimal(30,10)"), 0).cast("long"))
     j = j.withColumn("state", F.when(F.col("age_hours") > STALLED_HOURS, "stalled").otherwise("active"))
-    old_first = F.when(whole_hours(F.col("held_at"), now) > SORT_FIRST_HOURS, 0).otherwise(1)
-    j = j.withColumn("_bucket", old_first)
-    out = global_positions(j, [F.col("_bucket").asc(), F.col("held_at").asc(), F.col("id").asc()], "position")
+    # Long-held escrow comes first, the oldest of it first: that is the order of held_at.
+    out = global_positions(j, [F.col("held_at").asc(), F.col("id").asc()], "position", day_chunk("held_at"))
     return out.select("position", "id", "order_id", "order_number", "amount", "order_status", "held_at",
                       "listing_title", "buyer_name", "seller_name", "age_hours", "state")
 

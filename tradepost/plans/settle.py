@@ -18,6 +18,7 @@ instead of a loop:
 
 from __future__ import annotations
 
+import hashlib
 from decimal import Decimal
 
 import pandas as pd
@@ -63,7 +64,13 @@ def _decide(checks_in_order: list[tuple[Column, str]]) -> Column:
 
 
 def _role_not(*roles: str) -> Column:
-    return F.col("actor_id").isNull() | ~F.coalesce(F.col("actor_role").isin(*roles), F.lit(False))
+    """True unless a signed-in caller claims one of the roles."""
+    return F.col("actor_id").isNull() | _role_only_not(*roles)
+
+
+def _role_only_not(*roles: str) -> Column:
+    """True unless the claimed role is one of these, whoever the caller is."""
+    return ~F.coalesce(F.col("actor_role").isin(*roles), F.lit(False))
 
 
 # ---------------------------------------------------------------- place
@@ -255,11 +262,20 @@ def settle_resolutions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- withdrawals
+MAX_AMOUNT = Decimal(10) ** 30
+
+
 def body_amount(name: str = "amount") -> Column:
-    """A body number (numeric strings count) rounded half up to cents; 0 otherwise."""
-    v = field(name)
-    num = F.when(checks.is_numeric(v), F.trim(v).try_cast("decimal(38,6)"))
-    return F.coalesce(F.round(num, 2), F.lit(0)).cast("decimal(38,2)")
+    """A body number (numeric strings count) rounded half up to cents; 0 if it is none.
+
+    The third decimal alone decides the rounding, so later ones are cut, not
+    rounded. A number beyond the type keeps its sign as the largest amount.
+    """
+    v = F.trim(field(name))
+    cut = F.regexp_replace(v, r"^([^eE]*\.\d{3})\d+$", "$1")
+    largest = F.when(v.startswith("-"), F.lit(-MAX_AMOUNT)).otherwise(F.lit(MAX_AMOUNT))
+    amount = F.coalesce(F.round(cut.try_cast("decimal(38,3)"), 2).cast("decimal(38,2)"), largest.cast("decimal(38,2)"))
+    return F.when(checks.is_numeric(v), amount).otherwise(F.lit(0).cast("decimal(38,2)"))
 
 
 _WITHDRAW_OUT = T.StructType([T.StructField("cmd_id", T.LongType()),
@@ -489,9 +505,9 @@ def settle_kyc(log: DataFrame, checks_df: DataFrame) -> DataFrame:
     missing = F.lit(False)
     for f in KYC_REQUIRED:
         missing = missing | ~text.present(field(f))
-    forbidden_s = _role_not("seller")
+    forbidden_s = _role_only_not("seller")
     bad_id = ~checks.id_number_valid(field("sa_id_number"))
-    forbidden_a = _role_not("admin")
+    forbidden_a = _role_only_not("admin")
     not_found = F.col("c_id").isNull()
     pre = F.when(submit, _decide([(forbidden_s, "forbidden"), (missing, "invalid"), (bad_id, "bad_id_number")])) \
            .otherwise(_decide([(forbidden_a, "forbidden"), (not_found, "not_found")]))
@@ -513,13 +529,13 @@ def settle_kyc(log: DataFrame, checks_df: DataFrame) -> DataFrame:
     check_id = F.when(submit, F.col("mc_id")).otherwise(F.col("c_id"))
     return out.select("cmd_id", "verb", "user_id", check_id.alias("check_id"), acc.alias("accepted"),
                       rejection.alias("rejection"), new_status.alias("new_status"), "received_at", "actor_id",
-                      "target_id", F.col("fields").alias("fields"))
+                      "target_id")
 
 
 def settle_kyc_job(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return settle_kyc(cmd.read_log(spark, root), t.identity_checks).drop(
-        "received_at", "actor_id", "target_id", "fields")
+        "received_at", "actor_id", "target_id")
 
 
 # ---------------------------------------------------------------- suspensions, flags
@@ -528,7 +544,7 @@ def settle_suspensions(log: DataFrame, members: DataFrame, listings: DataFrame)
     r = cmd.requests(log, ["suspend", "restore"])
     m = members.select(F.col("id").alias("m_id"), F.col("status").alias("s0"))
     j = r.join(m, F.col("target_id") == F.col("m_id"), "left")
-    j = j.withColumn("rejection", _decide([(_role_not("admin"), "forbidden"), (F.col("m_id").isNull(), "not_found")]))
+    j = j.withColumn("rejection", _decide([(_role_only_not("admin"), "forbidden"), (F.col("m_id").isNull(), "not_found")]))
     acc = j.filter(F.col("rejection").isNull())
     acc = positions(acc.select("cmd_id", "target_id", "received_at", "s0"), ["target_id"], cmd.order_cols(), "_k",
                     day_chunk("received_at"))
@@ -559,7 +575,7 @@ def settle_flags(log: DataFrame, flags: DataFrame) -> DataFrame:
     r = cmd.requests(log, ["flag_resolve"])
     f = flags.select(F.col("id").alias("f_id"))
     j = r.join(f, F.col("target_id") == F.col("f_id"), "left")
-    rejection = _decide([(_role_not("admin"), "forbidden")])
+    rejection = _decide([(_role_only_not("admin"), "forbidden")])
     acc = rejection.isNull()
     new = F.when(F.coalesce(field("action") == "remove", F.lit(False)), "resolved").otherwise("dismissed")
     return j.select("cmd_id", F.col("target_id").alias("flag_id"), acc.alias("accepted"), rejection.alias("rejection"),
@@ -599,7 +615,7 @@ def settle_listings(log: DataFrame, listings: DataFrame, shops: DataFrame, categ
 
     bad_edit = bad("condition", ("New", "Good", "Fair")) | bad("delivery_option", ("courier", "pickup", "both")) | \
         bad("status", LISTING_STATUSES)
-    forbidden = _role_not("seller", "admin")
+    forbidden = _role_only_not("seller", "admin")
     is_seller = F.col("actor_role") == "seller"
     not_found = F.col("l_id").isNull()
     not_owner = is_seller & (F.col("l_seller") != F.col("actor_id"))
@@ -627,6 +643,21 @@ def settle_listings_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- registration
+PASSWORD_ROUNDS = 20_000
+
+
+@F.pandas_udf(T.StringType())
+def password_hash(passwords: pd.Series, salts: pd.Series) -> pd.Series:
+    """Salted PBKDF2 hashes; the salt differs for every request and is the same on a replay."""
+    def one(password: str | None, salt: int) -> str | None:
+        if password is None:
+            return None
+        key = hashlib.pbkdf2_hmac("sha256", password.encode(), str(salt).encode(), PASSWORD_ROUNDS)
+        return f"pbkdf2_sha256${PASSWORD_ROUNDS}${salt}${key.hex()}"
+
+    return pd.Series([one(p, s) for p, s in zip(passwords, salts, strict=True)], dtype=object)
+
+
 def normalise_email(c: Column) -> Column:
     return F.lower(F.trim(c))
 
@@ -648,12 +679,15 @@ def seller_onboarding(log: DataFrame, members: DataFrame) -> DataFrame:
                   F.coalesce(field("shop_name"), F.concat(field("first_name"), F.lit("'s Shop"))))
     return j.select("cmd_id", acc.alias("accepted"), "rejection", F.when(acc, F.col("_email")).alias("email"),
                     F.when(acc, role).alias("role"), F.when(acc, F.lit("pending")).alias("status"),
-                    shop.alias("shop_name"), "received_at", "fields")
+                    shop.alias("shop_name"), "received_at", field("first_name").alias("first_name"),
+                    field("last_name").alias("last_name"),
+                    F.when(acc, password_hash(field("password"), F.col("cmd_id"))).alias("password_hash"))
 
 
 def seller_onboarding_job(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return seller_onboarding(cmd.read_log(spark, root), t.members).drop("received_at", "fields")
+    return seller_onboarding(cmd.read_log(spark, root), t.members).drop(
+        "received_at", "first_name", "last_name", "password_hash")
 
 
 # ---------------------------------------------------------------- intake

@@ -103,13 +103,15 @@ def _judge(hashes: np.ndarray, docs: np.ndarray, both: bool) -> tuple[np.ndarray
 
 
 def _packed_rows(hashes: np.ndarray, docs: np.ndarray, both: bool, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per bucket: a first entry for every hash to be compared, and the entries known to repeat."""
+    """One row per bucket with a first entry for every hash to be compared, and one row of all entries known to repeat."""
     order, repeats, first = _judge(hashes, docs, both)
     hashes, docs = hashes[order], docs[order]
     place = (hashes % np.uint64(buckets)).astype(np.int32)
     columns: list[list] = [[], [], [], []]
     for known, mask in ((False, first), (True, repeats)):
         h, d, p = hashes[mask], docs[mask], place[mask]
+        if known:  # nothing is left to compare, so any task can pass them on
+            p = np.full_like(p, p[0] if len(p) else 0)
         by = np.lexsort((d, p))
         h, d, p = h[by], d[by], p[by]
         edges = [0, *(np.nonzero(p[1:] != p[:-1])[0] + 1).tolist(), len(p)] if len(p) else [0]
@@ -198,7 +200,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     if window < PERIOD + 1:
         raise ValueError(f"window must have more than {PERIOD} words")
     limit_batches(docs.sparkSession)
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.drop("n_words", "n_removed").withColumn("_key", F.col(key).cast("long"))
     own = docs.filter("_key is not null")
     places = _shared(_pack(own.select(F.col("_key").alias("doc_id"), F.col(text).alias("text")), both=True, buckets=buckets, window=window), True)

@@ -111,7 +111,7 @@ def _packed_rows(hashes: np.ndarray, docs: np.ndarray, both: bool, buckets: int)
     for known, mask in ((False, first), (True, repeats)):
         h, d, p = hashes[mask], docs[mask], place[mask]
         if known:  # nothing is left to compare, so any task can pass them on
-            p = np.full_like(p, p[0] if len(p) else 0)
+            p = np.full_like(p, int(np.bitwise_xor.reduce(h) % np.uint64(buckets)))
         by = np.lexsort((d, p))
         h, d, p = h[by], d[by], p[by]
         edges = [0, *(np.nonzero(p[1:] != p[:-1])[0] + 1).tolist(), len(p)] if len(p) else [0]

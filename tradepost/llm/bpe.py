@@ -61,7 +61,7 @@ class Encoder:
         self.normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self.split = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self.words = Memo(self.merge)
-        self.chunks = Memo(self._chunk)
+        self.chunks = Memo(self._chunk, 500_000)
 
     def merge(self, word: str) -> tuple[int, ...]:
         """The ids of one word."""

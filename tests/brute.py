@@ -155,3 +155,51 @@ def kyc(root: str) -> dict:
                 if main_id.get(user) == r.target_id:
                     status[user] = "approved" if r.verb == "kyc_approve" else "rejected"
     return out
+
+
+def kyc_history(root: str) -> set:
+    """(user, number, request, decision, decided at, decided by, reason) by replaying both request logs."""
+    logs = pd.concat([table(root, "market_commands"), table(root, "followup_commands")])
+    for name in ("cmd_id", "actor_id", "target_id", "target_cmd"):
+        logs[name] = logs[name].astype("Int64")
+    logs = logs[logs.verb.isin(["kyc_submit", "kyc_approve", "kyc_reject"])]
+    logs = logs.sort_values(["cmd_id", "received_at"], kind="stable").drop_duplicates("cmd_id")
+    rows, of_user, current, made = [], {}, {}, {}
+
+    def some(v):
+        if isinstance(v, pd.Timestamp) and not pd.isna(v):
+            return v.to_pydatetime().replace(tzinfo=None)
+        return None if pd.isna(v) else v
+
+    for c in table(root, "identity_checks").sort_values("id").itertuples():
+        mine = of_user.setdefault(c.user_id, [])
+        rows.append([c.user_id, len(mine) + 1, None, c.status, some(c.reviewed_at), some(c.reviewed_by),
+                     some(c.rejection_reason)])
+        mine.append(c.id)
+        current[c.id] = rows[-1]
+    count = {user: len(ids) for user, ids in of_user.items()}
+    for r in logs.sort_values(["received_at", "cmd_id"]).itertuples():
+        b = body(r.body) or {}
+        if pd.isna(r.actor_id):
+            continue
+        if r.verb == "kyc_submit":
+            fields = [b.get(k) for k in ("sa_id_number", "date_of_birth", "id_front_path", "selfie_path")]
+            if r.actor_role != "seller" or any(v in (None, "") for v in fields) or not luhn13(str(fields[0])):
+                continue
+            check = of_user.get(r.actor_id, [("new", r.actor_id)])[0]
+            if check in current and current[check][3] in ("pending", "approved"):
+                continue
+            if check not in current:
+                made[r.cmd_id] = check
+            count[r.actor_id] = count.get(r.actor_id, 0) + 1
+            rows.append([r.actor_id, count[r.actor_id], r.cmd_id, "pending", None, None, None])
+            current[check] = rows[-1]
+        elif r.actor_role == "admin":
+            check = made.get(r.target_cmd) if pd.isna(r.target_id) else r.target_id
+            if check in current:
+                reason = None if r.verb == "kyc_approve" else b.get("reason")
+                if r.verb == "kyc_reject" and reason is None:
+                    reason = "Documents unclear or incomplete"
+                current[check][3:] = ["approved" if r.verb == "kyc_approve" else "rejected", some(r.received_at),
+                                      r.actor_id, reason]
+    return {tuple(r) for r in rows}

@@ -2,11 +2,12 @@
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
 from tradepost.functions import checks
-from tradepost.plans import listings, members, settle
+from tradepost.plans import behaviour, listings, members, settle, vetting
 from tradepost.sources.tables import load
 
 
@@ -74,6 +75,22 @@ def test_ledger_last_balance_is_sum_of_deltas(spark, root):
     assert {k: Decimal(v) for k, v in last.items()} == {k: Decimal(v) for k, v in total.items()}
 
 
+@pytest.mark.parametrize("folder", ["root", "odd_root"])
+def test_identity_check_history_matches_replay(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = [(r.user_id, r.submission_no, r.cmd_id, r.decision, r.decided_at, r.decided_by, r.reason)
+           for r in vetting.kyc_resubmission_history_job(spark, path).collect()]
+    want = brute.kyc_history(path)
+    assert len(got) == len(want)
+    assert set(got) == want
+
+
+def test_related_listings_do_not_depend_on_block_size(spark, small_root):
+    log, listings_df = load(spark, small_root, "market_commands"), load(spark, small_root, "listings")
+    whole = behaviour.related_listings(log, listings_df).collect()
+    assert whole and set(whole) == set(behaviour.related_listings(log, listings_df, block=2).collect())
+
+
 def test_kyc_matches_sequential_replay(spark, root):
     got = {r.cmd_id: r.rejection for r in settle.settle_kyc_job(spark, root).collect()}
     want = brute.kyc(root)

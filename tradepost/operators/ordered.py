@@ -85,6 +85,24 @@ def positions(
     return running_total(df, keys, order, F.lit(1).cast("long"), out, chunk, descending)
 
 
+def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, out: str,
+                   chunk: Column) -> DataFrame:
+    """Add ``out`` = ``value`` of the key's row before this one, null for the first.
+
+    ``value`` must not be null; ``order`` and ``chunk`` are as in
+    ``running_total``. Each chunk hands its last value to the next one.
+    """
+    keys = list(keys)
+    base = df.withColumn(_VAL, value).withColumn(_CHUNK, chunk)
+    within = base.withColumn(out, F.lag(_VAL).over(Window.partitionBy(*keys, _CHUNK).orderBy(*order)))
+    lasts = base.groupBy(*keys, _CHUNK).agg(F.max_by(_VAL, F.struct(*order)).alias("_last"))
+    carried = lasts.select(*keys, _CHUNK, F.lag("_last").over(Window.partitionBy(*keys).orderBy(_CHUNK)).alias(_OFF))
+    w, c = within.alias("_w"), carried.alias("_c")
+    joined = w.join(c, _null_safe_on(w, c, keys + [_CHUNK]), "left")
+    cols = [F.col(f"_w.{name}") for name in df.columns if name != out]
+    return joined.select(*cols, F.coalesce(f"_w.{out}", f"_c.{_OFF}").alias(out))
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key by ``order`` (keys with few rows, e.g. ids)."""
     w = Window.partitionBy(*keys).orderBy(*order)

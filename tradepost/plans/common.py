@@ -12,10 +12,6 @@ from tradepost.operators.ordered import first_per_key
 # Reports that depend on "now" take an explicit as_of so runs repeat.
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
-# Category table: a fixed, small lookup (16 rows in every data size), so it
-# is always broadcast.
-CATEGORY_TABLE_ROWS = 16
-
 
 def as_of_lit(as_of: dt.datetime | str | None) -> Column:
     """as_of as a UTC timestamp literal."""
@@ -30,10 +26,6 @@ def shop_of_user(shops: DataFrame) -> DataFrame:
     return first_per_key(shops.filter(F.col("user_id").isNotNull()), ["user_id"], [F.col("id").asc()])
 
 
-def categories_small(categories: DataFrame) -> DataFrame:
-    return F.broadcast(categories)
-
-
 def browsable(listings: DataFrame, categories: DataFrame, members: DataFrame, shops: DataFrame,
               seller_status: str | None = "active") -> DataFrame:
     """Active listings that join their category, their seller in members
@@ -43,7 +35,7 @@ def browsable(listings: DataFrame, categories: DataFrame, members: DataFrame, sh
     category_name, category_slug, shop fields and seller names.
     """
     l = listings.filter(F.col("status") == "active").alias("l")
-    c = categories_small(categories).select(
+    c = categories.select(
         F.col("id").alias("c_id"), F.col("name").alias("category_name"),
         F.col("slug").alias("category_slug"))
     m = members.select(F.col("id").alias("m_id"), F.col("status").alias("m_status"))

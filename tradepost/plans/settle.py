@@ -11,9 +11,10 @@ instead of a loop:
   (received_at, cmd_id) per target, map-side combined, so a hot listing or
   order does not pile up in one task;
 * running balances -> the chunked running total of ``operators.ordered``;
-* truly sequential state (withdrawals against a balance, identity-check
-  status) -> ``sequential_fold``, which streams each key's rows in order
-  with bounded memory.
+* identity-check status -> a look back at the check's previous event;
+* truly sequential state (withdrawals against a balance) ->
+  ``sequential_fold``, which streams each key's rows in order with bounded
+  memory.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradepost.functions import checks, money, text
-from tradepost.operators.ordered import day_chunk, floored_counter, positions, running_total, sequential_fold
+from tradepost.operators.ordered import day_chunk, floored_counter, positions, previous_value, running_total, sequential_fold
 from tradepost.plans.common import shop_of_user
 from tradepost.plans.members import check_of_user
 from tradepost.plans.quality import LISTING_RULES, REGISTER_RULES, with_errors
@@ -470,30 +471,9 @@ FROM listings l LEFT JOIN v ON v.target_id = l.id WHERE l.status = 'active'
 KYC_REQUIRED = ("sa_id_number", "date_of_birth", "id_front_path", "selfie_path")
 KYC_BLOCKING = ("pending", "approved")
 
-_KYC_OUT = T.StructType([T.StructField("cmd_id", T.LongType()), T.StructField("accepted", T.BooleanType())])
-
 
 def settle_kyc(log: DataFrame, checks_df: DataFrame) -> DataFrame:
     """Identity-check submissions, approvals and rejections in handling order."""
-    blocking = KYC_BLOCKING
-
-    # The fold callbacks are local so they travel to executors by value.
-    def fold(status, rows, _key):
-        accepted = []
-        for kind in rows["_kind"]:
-            if kind == "submit":
-                ok = status not in blocking
-                accepted.append(ok)
-                if ok:
-                    status = "pending"
-            else:
-                accepted.append(True)
-                status = "approved" if kind == "kyc_approve" else "rejected"
-        return pd.DataFrame({"cmd_id": rows["cmd_id"].to_numpy(), "accepted": accepted}), status
-
-    def init(row):
-        return row["_s0"]
-
     r = cmd.requests(log, ["kyc_submit", "kyc_approve", "kyc_reject"])
     main = check_of_user(checks_df).select(F.col("user_id").alias("mc_user"), F.col("id").alias("mc_id"),
                                            F.col("status").alias("mc_status"))
@@ -519,8 +499,13 @@ def settle_kyc(log: DataFrame, checks_df: DataFrame) -> DataFrame:
     events = events.select("cmd_id", "user_id", "received_at",
                            F.when(submit, F.lit("submit")).otherwise(F.col("verb")).alias("_kind"),
                            F.coalesce(F.col("mc_status"), F.lit("none")).alias("_s0"))
-    folded = sequential_fold(events, "user_id", ["received_at", "cmd_id"], _KYC_OUT, fold, init) \
-        .withColumnRenamed("cmd_id", "_fc")
+    # A submission is open when the check's last event was a rejection: an
+    # approval, or a submission whatever its outcome, leaves the check taken.
+    events = previous_value(events, ["user_id"], ["received_at", "cmd_id"], F.col("_kind"), "_before",
+                            day_chunk("received_at"))
+    free = F.when(F.col("_before").isNull(), ~F.col("_s0").isin(*KYC_BLOCKING)).otherwise(
+        F.col("_before") == "kyc_reject")
+    folded = events.select(F.col("cmd_id").alias("_fc"), free.alias("accepted"))
     out = j.join(folded, F.col("cmd_id") == F.col("_fc"), "left")
     rejection = F.coalesce(F.col("_pre"), F.when(submit & ~F.col("accepted"), F.lit("exists")))
     acc = rejection.isNull()
@@ -601,7 +586,7 @@ def settle_listings(log: DataFrame, listings: DataFrame, shops: DataFrame, categ
     r = r.withColumn("verb", F.col("_v")).drop("_v")
     l = listings.select(F.col("id").alias("l_id"), F.col("seller_id").alias("l_seller"), F.col("status").alias("l_status"))
     s = shop_of_user(shops).select(F.col("user_id").alias("s_uid"))
-    c = F.broadcast(categories.filter(F.col("active")).select(F.col("id").alias("c_id")))
+    c = categories.filter(F.col("active")).select(F.col("id").alias("c_id"))
     create = F.col("verb") == "listing_create"
     j = (r.join(l, ~create & (F.col("target_id") == F.col("l_id")), "left")
           .join(s, create & (F.col("actor_id") == F.col("s_uid")), "left")

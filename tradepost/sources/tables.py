@@ -81,6 +81,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "market_commands": _schema(
         ("cmd_id", L), ("sent_at", TS), ("received_at", TS), ("actor_id", L), ("actor_role", S),
         ("verb", S), ("target_id", L), ("body", S)),
+    "followup_commands": _schema(
+        ("cmd_id", L), ("sent_at", TS), ("received_at", TS), ("actor_id", L), ("actor_role", S),
+        ("verb", S), ("target_id", L), ("target_cmd", L), ("body", S)),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)

@@ -1,14 +1,17 @@
 """Laws the queries must keep: paging, search folding, sketches within
 tolerance, streams equal to their batch twins, restarts that add nothing."""
 
+import datetime as dt
 import math
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
 from tradepost.plans import analytics, listings, members, settle
 from tradepost.sources import commands as cmd
-from tradepost.sources.tables import tables
+from tradepost.sources.tables import SCHEMAS, load, tables
 from tradepost.streaming import jobs as streams
 
 
@@ -128,21 +131,69 @@ def test_wishlist_toggle_twice_is_noop(spark):
     assert (c.adds, c.removes, c.saves) == (2, 1, 1)
 
 
-def test_streams_equal_batch_and_restart_adds_nothing(spark, root, tmp_path):
-    t = tables(spark, root)
-    log = cmd.read_log(spark, root)
-    paths = streams.StreamPaths(spark, "wishlist", str(tmp_path / "wishlist"))
-    s = streams.stream_wishlist(spark, root, paths)
-    b = settle.wishlist_state(log, t.listings)
-    assert sorted(s.collect()) == sorted(b.collect())
-    again = streams.stream_wishlist(spark, root, paths)
-    assert again.count() == s.count()
-    d_paths = streams.StreamPaths(spark, "dedup", str(tmp_path / "dedup"))
-    d = streams.stream_dedup(spark, root, d_paths)
-    n = log.select("cmd_id").distinct().count()
-    assert d.count() == n and d.select("cmd_id").distinct().count() == n
-    assert streams.stream_dedup(spark, root, d_paths).count() == n
-    v = streams.stream_views(spark, root, streams.StreamPaths(spark, "views", str(tmp_path / "views")))
-    bv = cmd.deduplicate(log).filter((F.col("verb") == "view") & F.col("target_id").isNotNull()) \
-        .groupBy(F.col("target_id").alias("listing_id")).agg(F.count(F.lit(1)).alias("views"))
-    assert sorted(v.collect()) == sorted(bv.collect())
+STREAMS = {
+    "dedup": (streams.stream_dedup, "SELECT * FROM requests"),
+    "views": (streams.stream_views, """
+        SELECT target_id, count(DISTINCT cmd_id) FROM log WHERE verb = 'view' AND target_id IS NOT NULL GROUP BY 1"""),
+    "views_daily": (streams.stream_views_daily, """
+        SELECT target_id, date_trunc('day', sent_at), count(*) FROM requests
+        WHERE verb = 'view' AND target_id IS NOT NULL AND received_at <= sent_at + INTERVAL 24 HOURS GROUP BY 1, 2"""),
+    "wishlist": (streams.stream_wishlist, """
+        SELECT actor_id, target_id, count(*), count(*) % 2 = 1, max(received_at) FROM requests
+        WHERE verb = 'save' AND actor_id IS NOT NULL AND target_id IN (SELECT id FROM listings) GROUP BY 1, 2"""),
+}
+
+
+def in_parts(spark, source, folder):
+    """The request log in three files by time, and a fourth with retries from all of them."""
+    log = cmd.read_log(spark, source)
+    retries = log.filter("cmd_id % 50 = 0").withColumn("received_at", F.expr("received_at + INTERVAL 900 DAYS"))
+    month = F.trunc("received_at", "quarter")
+    for rows in (log.filter(month < "2025-07-01"), log.filter(month == "2025-07-01"), log.filter(month > "2025-07-01"),
+                 retries):
+        rows.coalesce(1).write.mode("append").parquet(f"{folder}/market_commands.parquet")
+    load(spark, source, "listings").write.parquet(f"{folder}/listings.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("folder", ["small_root", "odd_root"])
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_equals_batch_and_restart_adds_nothing(spark, request, tmp_path, name, folder):
+    root = request.getfixturevalue(folder)
+    job, sql = STREAMS[name]
+    paths = streams.StreamPaths(spark, name, str(tmp_path / name))
+    cmd.read_log(spark, root).createOrReplaceTempView("log")
+    cmd.deduplicate(spark.table("log")).createOrReplaceTempView("requests")
+    load(spark, root, "listings").createOrReplaceTempView("listings")
+    want = Counter(spark.sql(sql).collect())
+    assert Counter(job(spark, root, paths).collect()) == want
+    assert Counter(job(spark, root, paths).collect()) == want
+
+
+def test_saved_listings_stream_equals_batch_with_retries_in_later_files(spark, small_root, tmp_path):
+    folder = in_parts(spark, small_root, str(tmp_path / "tables"))
+    want = Counter(settle.wishlist_state_job(spark, small_root).collect())
+    assert Counter(streams.stream_wishlist(spark, folder).collect()) == want
+    views = streams.stream_views(spark, folder).agg(F.sum("views")).first()[0]
+    daily = streams.stream_views_daily(spark, folder)
+    assert Counter(daily.collect()) == Counter(streams.stream_views_daily(spark, small_root).collect())
+    log = cmd.read_log(spark, small_root)
+    assert views == log.filter("verb = 'view' AND target_id IS NOT NULL").select("cmd_id").distinct().count()
+
+
+def test_escrow_alert_waits_three_days_and_ends_with_a_cancellation(spark, tmp_path):
+    # Made-up requests for the test: three orders, one cancelled in time, and one a week later that moves time on.
+    def at(day):
+        return dt.datetime(2026, 1, day)
+
+    def order(cmd_id, day, listing, buyer):
+        return (cmd_id, at(day), at(day), buyer, "buyer", "place", listing, '{"delivery_option": "pickup"}')
+
+    log = [order(1, 1, 10, 5), order(2, 2, 10, 6), order(3, 1, 11, 5), order(4, 9, 12, 5)]
+    follow = [(7, at(2), at(2), 5, "buyer", "cancel", None, 3, "{}"), (8, at(9), at(9), 5, "buyer", "cancel", None, 1, "{}")]
+    listing = [tuple({"id": i, "seller_id": 1, "status": "active"}.get(c) for c in SCHEMAS["listings"].fieldNames())
+               for i in (10, 11, 12)]
+    for name, rows in {"market_commands": log, "followup_commands": follow, "listings": listing}.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/t/{name}.parquet")
+    alerts = streams.stream_escrow_timeout(spark, f"{tmp_path}/t").collect()
+    assert [(a.listing_id, a.cmd_id, a.buyer_id, a.alert_at) for a in alerts] == [(10, 1, 5, at(4))]

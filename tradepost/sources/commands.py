@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from tradepost.sources.tables import SCHEMAS, load, table_path
 
 LOG = "market_commands"
+# Requests on records that the log itself creates.
+FOLLOWUPS = "followup_commands"
 LOG_SCHEMA = SCHEMAS[LOG]
 BODY_TYPE = T.MapType(T.StringType(), T.StringType())
 
@@ -46,10 +48,10 @@ def stream_path(root: str, name: str = LOG) -> str:
     return path
 
 
-def read_log_stream(spark: SparkSession, root: str, max_files: int = 1) -> DataFrame:
-    """The request log as a file stream with the declared schema."""
-    return (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", max_files)
-            .parquet(stream_path(root)))
+def read_log_stream(spark: SparkSession, root: str, max_files: int = 1, name: str = LOG) -> DataFrame:
+    """A request log as a file stream with the declared schema."""
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+            .parquet(stream_path(root, name)))
 
 
 def deduplicate(log: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer
 
 from tradepost.llm import bpe, licenses, packing, passages, piece_counts, simhash, toxicity
 
@@ -121,13 +122,27 @@ def test_encoding_equals_the_library(spark, docs, texts):
         d: hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest() for d, ids in want.items()}
 
 
-def test_piece_counts_equal_the_library(spark, docs, texts):
-    first, inner = piece_counts.read_pieces(vocabulary("piece_bpe_32k.model"))
-    names = ["[UNK]", *dict.fromkeys(first), *("##" + p for p in dict.fromkeys(inner))]
-    library = models.WordPiece({n: i for i, n in enumerate(names)}, unk_token="[UNK]", max_input_chars_per_word=10**6)
-    rows = piece_counts.count_tokens(docs, vocabulary("piece_bpe_32k.model")).filter("doc_id is not null").collect()
-    assert {r.doc_id: r.n_tokens for r in rows} == {
-        10 * i: sum(len(library.tokenize(w)) for w in (t or "").split()) for i, t in enumerate(texts)}
+def test_piece_counts_equal_a_plain_greedy_split(spark, docs, texts):
+    model = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
+    pieces = {model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+    longest = max(map(len, pieces))
+
+    def split(word):
+        out, at = [], 0
+        while at < len(word):
+            end = next((e for e in range(min(len(word), at + longest), at, -1) if word[at:e] in pieces), None)
+            out += [word[at:end]] if end else [f"<0x{b:02X}>" for b in word[at].encode()]
+            at = end or at + 1
+        return out
+
+    assert split("▁1990") == ["▁", "1", "9", "9", "0"]
+    more = ["1990", "2024-05-01", "北京大学出版社", "Ωμέγα édition", "a▁b ▁▁▁ 🜚x\U0001f9ff"]
+    frame = docs.select("doc_id", "text").union(spark.createDataFrame([(-i, t) for i, t in enumerate(more, 1)], "doc_id long, text string"))
+    rows = piece_counts.count_tokens(frame, vocabulary("piece_bpe_32k.model")).filter("doc_id is not null").collect()
+    want = {10 * i: t for i, t in enumerate(texts)} | {-i: t for i, t in enumerate(more, 1)}
+    got = {r.doc_id: r.n_tokens for r in rows}
+    assert got == {i: sum(len(split("▁" + w)) for w in (t or "").split()) for i, t in want.items()}
+    assert [got[-1], got[-2], got[-3]] == [5, 11, 8]
 
 
 def test_packing_holds_every_id_once(spark, docs, texts):

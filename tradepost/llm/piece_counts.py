@@ -4,7 +4,8 @@ A trie of the vocabulary has, at every node, a failure link to the node of the
 longest text that is still open after popping the longest tokens before it,
 and the number of tokens popped on the way. Following links and adding counts
 gives the length of the longest-match-first split without ever going back in
-the word or building its pieces.
+the word or building its pieces. A word is split together with the mark before
+it, which is a token of its own where no longer piece begins with it.
 """
 
 from __future__ import annotations
@@ -24,63 +25,61 @@ WORD_START = "▁"
 
 
 class PieceCounter:
-    """``first`` are the pieces that may begin a word, ``inner`` those that may continue one."""
-
-    def __init__(self, first: Iterable[str], inner: Iterable[str]) -> None:
-        self.next: list[dict[str, int]] = [{}, {}]
-        self.ends = [False, False]
-        for root, group in ((0, first), (1, inner)):
-            for piece in group:
-                node = root
-                for c in piece:
-                    if c not in self.next[node]:
-                        self.next[node][c] = len(self.next)
-                        self.next.append({})
-                        self.ends.append(False)
-                    node = self.next[node][c]
-                self.ends[node] = node > 1
-        self.fail: list[int] = [-1] * len(self.next)
+    """Greedy splits of marked words; a character that no piece has counts as its UTF-8 bytes."""
+
+    def __init__(self, pieces: Iterable[str]) -> None:
+        pieces = set(pieces)
+        # Every character of a longer piece can stand alone, if need be as bytes.
+        size = {c: len(c.encode()) for p in pieces for c in p} | dict.fromkeys(pieces, 1)
+        self.next: list[dict[str, int]] = [{}]
+        self.size = [0]
+        for piece, tokens in size.items():
+            node = 0
+            for c in piece:
+                if c not in self.next[node]:
+                    self.next[node][c] = len(self.next)
+                    self.next.append({})
+                    self.size.append(0)
+                node = self.next[node][c]
+            self.size[node] = tokens
+        self.fail = [0] * len(self.next)
         self.popped = [0] * len(self.next)
-        queue = deque([0, 1])
+        queue = deque([0])
         while queue:
             node = queue.popleft()
             for c, child in self.next[node].items():
                 queue.append(child)
-                if self.ends[child]:
-                    self.fail[child], self.popped[child] = 1, 1
+                if self.size[child]:
+                    self.popped[child] = self.size[child]
                     continue
                 link, count = self.fail[node], self.popped[node]
-                while link >= 0 and c not in self.next[link]:
+                while c not in self.next[link]:
                     count += self.popped[link]
                     link = self.fail[link]
-                if link >= 0:
-                    self.fail[child], self.popped[child] = self.next[link][c], count
+                self.fail[child], self.popped[child] = self.next[link][c], count
 
     def count(self, word: str) -> int:
-        """The number of pieces of a word; one, as an unknown token, if no split covers it."""
+        """The number of tokens of a word with its mark."""
         node, total = 0, 0
-        for c in word:
-            while c not in self.next[node]:
-                if self.fail[node] < 0:
-                    return 1
+        for c in WORD_START + word:
+            while node and c not in self.next[node]:
                 total += self.popped[node]
                 node = self.fail[node]
-            node = self.next[node][c]
-        while node != 1:
-            if self.fail[node] < 0:
-                return min(1, len(word))
+            if c in self.next[node]:
+                node = self.next[node][c]
+            else:
+                total += len(c.encode())
+        while node:
             total += self.popped[node]
             node = self.fail[node]
         return total
 
 
-def read_pieces(path: str) -> tuple[list[str], list[str]]:
-    """The pieces of a SentencePiece model that begin a word (without their mark), and the others."""
+def read_pieces(path: str) -> list[str]:
+    """The pieces of a SentencePiece model that stand for text, the lone word mark included."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    plain = [model.id_to_piece(i) for i in range(model.get_piece_size())
-             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    first = [p[1:] for p in plain if p.startswith(WORD_START) and len(p) > 1]
-    return first, [p for p in plain if not p.startswith(WORD_START)]
+    return [model.id_to_piece(i) for i in range(model.get_piece_size())
+            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -88,7 +87,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     pieces = docs.sparkSession.sparkContext.broadcast(read_pieces(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = Memo(PieceCounter(*pieces.value).count)
+        lengths = Memo(PieceCounter(pieces.value).count)
         for part in text_slices(batches, "text"):
             words = [x.split() for x in as_text(part, "text")]
             yield pa.RecordBatch.from_arrays(

@@ -1,12 +1,14 @@
 """Operators on documents against brute force, over small rows made up for the test."""
 
 import hashlib
+import math
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -199,20 +201,37 @@ def test_toxicity_on_held_out_documents(spark):
     assert {r.score for r in toxicity.score(docs, known.limit(0)).collect()} == {0.0}
 
 
-def test_block_bounds_lose_no_neighbour():
-    rng = np.random.default_rng(3)
-    examples = []
-    for i in range(700):
-        at = np.sort(rng.choice(40, 5, replace=False))
-        w = rng.random(5)
-        examples.append((i, i % 2, at, w / np.linalg.norm(w)))
-    index = toxicity.Index.build(examples, 39)
-    for _, _, at, w in examples[:50]:
-        dense = np.zeros(40)
-        dense[at] = w
-        every = np.array([dense[a] @ x for _, _, a, x in examples])
-        _, cosines = index.nearest(at, w, 15)
-        assert np.allclose(cosines, np.sort(every)[::-1][:15], atol=1e-6)
+def test_neighbours_are_the_nearest_by_all_words():
+    rng = random.Random(3)
+    words = [f"{a}{b}".encode() for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
+    texts = [Counter(rng.choices(words, [1 / (i + 1) for i in range(400)], k=rng.randint(1, 60))) for _ in range(700)]
+    examples = pa.table({"doc_id": range(700), "toxic": pa.array([i % 2 for i in range(700)], pa.int32()),
+                         "words": pa.array(map(list, texts), pa.list_(pa.binary())), "counts": pa.array([list(t.values()) for t in texts], pa.list_(pa.int32()))})
+    index = toxicity.Index.build(examples)
+    assert 0 < len(index.common) < len(index.number)
+
+    def unit(text):
+        v = {w: (1 + math.log(n)) * index.weights[index.number.get(w, -1)] for w, n in text.items()}
+        norm = math.sqrt(sum(x * x for x in v.values()))
+        return {w: x / norm for w, x in v.items()}
+
+    units = [unit(t) for t in texts]
+    queries = [*texts[:80], texts[3] + Counter([b"unheard"])]
+    for text, (_, cosines) in zip(queries, index.nearest([*queries, Counter()], 15)):
+        v = unit(text)
+        every = sorted((sum(x * u.get(w, 0) for w, x in v.items()) for u in units), reverse=True)
+        assert np.allclose(cosines, every[:15], atol=2e-5)
+
+
+def test_evidence_of_harmless_documents_follows_their_words(spark):
+    topics = [[f"{name}{c}" for c in "abcdefghij"] for name in ("garden", "engine", "violin")]
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices(topics[i % 3], k=12) + ["snorkish"] * (i % 10 == 9))) for i in range(300)]  # an invented insult
+    docs = spark.createDataFrame([*rows, (900, "")], "doc_id long, text string")
+    known = spark.createDataFrame([(i, int(i % 10 == 9)) for i in range(150)], "doc_id long, toxic int")
+    found = {r.doc_id: r.evidence for r in toxicity.score(docs, known).collect()}
+    assert found.pop(900) == []
+    assert all(len(e) == 3 and {x % 3 for x in e} == {i % 3} for i, e in found.items() if i % 10 != 9)
 
 
 def test_null_ids_do_not_matter_to_the_held_out_quarter(spark):

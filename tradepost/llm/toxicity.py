@@ -1,167 +1,137 @@
 """Toxicity scores from the most similar labelled documents.
 
-Words and word beginnings that toxic examples use more often than others are
-the terms. Every document becomes a TF-IDF vector of its terms, plus one entry
-for the length of the rest, so that one slip in a long text weighs little. The
-score is the toxic share among the NEIGHBOURS examples with the largest cosine,
-weighted by its square; the examples themselves are the evidence.
-
-The examples are a bounded sample of the labelled documents. Their index holds,
-for each term, postings in blocks of examples and the largest weight in each
-block. The blocks that promise most are scored first, and a block whose bound
-is below the worst neighbour found so far is skipped, which loses nothing.
+Every document becomes a TF-IDF vector of all its words. A word that toxic
+examples use more often than others weighs more, the more so the surer that is.
+The score is the toxic share among the NEIGHBOURS examples with the largest
+cosine, weighted by its square; the examples themselves are the evidence.
+
+The examples are a bounded sample of the labelled documents. Every document is
+compared with all of them: through a matrix for the words that many examples
+have, and through lists of examples for the others.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradepost.llm.batches import as_text, limit_batches, text_slices
-from tradepost.llm.memo import Memo
-from tradepost.session import Stored
 
 MAX_EXAMPLES = 12_000
-MAX_TERMS = 1_000
 NEIGHBOURS = 15
-MIN_DOCUMENTS = 3
-MIN_LIFT = 4.0
-BEGINNINGS = (4, 5, 6, 7)
-REST_WEIGHT = 1.0
-BLOCK = 128
+TOXIC_WEIGHT = 5.0
+DOUBT = 20
+COMMON_SHARE = 1 / 16
+ROWS = 64
 THRESHOLD = 0.3
 
 _WORDS = bytes(c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
-def _words(text: str) -> list[bytes]:
-    return text.lower().encode().translate(_WORDS).split()
+def count_words(text: str) -> Counter[bytes]:
+    return Counter(text.lower().encode().translate(_WORDS).split())
 
 
-def _terms(word: bytes) -> list[str]:
-    """The word and its beginnings, which also catch inflected forms."""
-    text = word.decode()
-    return [text, *(text[:n] + "*" for n in BEGINNINGS if len(text) >= n)]
-
-
-def _count_terms(texts: DataFrame) -> DataFrame:
-    """(term, toxic, documents) over labelled texts, summed per batch before they are moved."""
+def _examples(texts: DataFrame) -> DataFrame:
+    """(doc_id, toxic, words, counts) of labelled texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = Memo(_terms)
         for part in text_slices(batches, "text"):
-            counts = {0: Counter(), 1: Counter()}
-            for x, toxic in zip(as_text(part, "text"), part.column("toxic").to_pylist(), strict=True):
-                counts[toxic].update({t for w in set(_words(x)) for t in terms[w]})
-            for toxic, found in counts.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(found), pa.string()), pa.array([toxic] * len(found), pa.int32()), pa.array(list(found.values()), pa.int64())],
-                    ["term", "toxic", "n"])
-
-    return texts.mapInArrow(run, "term string, toxic int, n long").groupBy("term", "toxic").agg(F.sum("n").alias("n"))
-
-
-def choose_terms(texts: DataFrame, toxic: int, clean: int) -> list[str]:
-    """At most MAX_TERMS terms that speak for toxicity, strongest first."""
-    rows = _count_terms(texts).groupBy("term").agg(
-        F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
-        F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"))
-    lift = ((F.col("bad") + 0.5) / (toxic + 1)) / ((F.col("good") + 0.5) / (clean + 1))
-    strong = rows.filter(F.col("bad") >= MIN_DOCUMENTS).withColumn("lift", lift).filter(F.col("lift") >= MIN_LIFT)
-    return [r["term"] for r in strong.orderBy((F.col("bad") * F.log("lift")).desc(), "term").limit(MAX_TERMS).collect()]
-
-
-def count_features(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """(doc_id, terms, counts, n_words): how often each chosen term occurs in each document."""
-    number = {t: i for i, t in enumerate(terms)}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Memo(lambda word: [number[t] for t in _terms(word) if t in number])
-        for part in text_slices(batches, "text"):
-            ids, counts, lengths = [], [], []
-            for x in as_text(part, "text"):
-                words = _words(x)
-                found = Counter(t for some in map(known.__getitem__, words) if some for t in some)
-                ids.append(list(found))
-                counts.append(list(found.values()))
-                lengths.append(len(words))
+            found = [count_words(x) for x in as_text(part, "text")]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32())), pa.array(lengths, pa.int64())],
-                ["doc_id", "terms", "counts", "n_words"])
+                [part.column("doc_id"), part.column("toxic"), pa.array(map(list, found), pa.list_(pa.binary())),
+                 pa.array([list(x.values()) for x in found], pa.list_(pa.int32()))],
+                ["doc_id", "toxic", "words", "counts"])
 
-    return docs.mapInArrow(run, "doc_id long, terms array<int>, counts array<int>, n_words long")
+    return texts.mapInArrow(run, "doc_id long, toxic int, words array<binary>, counts array<int>")
 
 
-def weigh(terms: list[int], counts: list[int], n_words: int, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A document's unit vector; the last index stands for the length of its text."""
-    at = np.array([*terms, len(idf)], np.int64)
-    w = np.array([(1 + math.log(c)) * idf[t] for t, c in zip(terms, counts, strict=True)]
-                 + [REST_WEIGHT * (1 + math.log(n_words)) if n_words else 0.0])
-    norm = math.sqrt(float(w @ w))
-    return at, w / norm if norm else w
+def weigh_words(documents: np.ndarray, toxic: np.ndarray, n: int, n_toxic: int) -> np.ndarray:
+    """Inverse document frequencies, raised for words that speak for toxicity; from the examples with each word."""
+    share = n_toxic / n
+    lean = np.log((toxic + DOUBT * share) / (n_toxic + DOUBT) / ((documents - toxic + DOUBT * (1 - share)) / (n - n_toxic + DOUBT)))
+    return (np.log((n + 1) / (documents + 1)) + 1) * (1 + TOXIC_WEIGHT * np.maximum(0, lean))
 
 
 @dataclass
 class Index:
-    """Examples in blocks; ``slots[t, b]`` is the posting row of term t in block b, 0 if none."""
+    """Unit vectors of the examples. Words are numbered from the most common one; the last weight is that of unknown words."""
 
     ids: np.ndarray
     toxic: np.ndarray
-    slots: np.ndarray
-    postings: np.ndarray
-    bounds: np.ndarray
+    number: dict[bytes, int]
+    weights: np.ndarray
+    common: np.ndarray
+    starts: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
 
     @classmethod
-    def build(cls, examples: list[tuple[int, int, np.ndarray, np.ndarray]], n_terms: int) -> Index:
-        """Similar examples are put side by side, which makes the bounds of their blocks tight."""
-        examples = sorted(examples, key=lambda e: (e[1], int(e[2][np.argmax(e[3])]), e[0]))
-        blocks = -(-len(examples) // BLOCK)
-        slots, rows = np.zeros((n_terms + 1, blocks), np.int32), [np.zeros(BLOCK, np.float32)]
-        for i, (_, _, at, w) in enumerate(examples):
-            for t, x in zip(at.tolist(), w.tolist(), strict=True):
-                if not slots[t, i // BLOCK]:
-                    slots[t, i // BLOCK] = len(rows)
-                    rows.append(np.zeros(BLOCK, np.float32))
-                rows[slots[t, i // BLOCK]][i % BLOCK] = x
-        postings = np.array(rows)
-        return cls(np.array([e[0] for e in examples], np.int64), np.array([e[1] for e in examples], np.float64),
-                   slots, postings, postings.max(axis=1)[slots])
-
-    def nearest(self, at: np.ndarray, w: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the k most similar examples, best first, ties in index order."""
+    def build(cls, examples: pa.Table) -> Index:
+        examples = examples.sort_by("doc_id")
+        toxic = examples.column("toxic").to_numpy().astype(np.float64)
+        lists = examples.column("words").combine_chunks()
+        place = np.repeat(np.arange(len(toxic), dtype=np.int32), pc.list_value_length(lists).to_numpy())
+        words = lists.flatten().dictionary_encode()
+        term, n_words = words.indices.to_numpy(), len(words.dictionary)
+        order = np.argsort(-np.bincount(term, minlength=n_words), kind="stable")
+        rank = np.empty(n_words, np.int64)
+        rank[order] = np.arange(n_words)
+        term = rank[term]
+        documents = np.bincount(term, minlength=n_words + 1)
+        weights = weigh_words(documents, np.bincount(term, toxic[place], minlength=n_words + 1), len(toxic), toxic.sum())
+        weights[-1] = np.log(len(toxic) + 1) + 1
+        values = (1 + np.log(examples.column("counts").combine_chunks().flatten().to_numpy())) * weights[term]
+        values = (values / np.sqrt(np.bincount(place, values ** 2, minlength=len(toxic)))[place]).astype(np.float32)
+        n_common = int((documents >= COMMON_SHARE * len(toxic)).sum())
+        common = np.zeros((n_common, len(toxic)), np.float32)
+        often = term < n_common
+        common[term[often], place[often]] = values[often]
+        documents[:n_common] = 0
+        rare = np.nonzero(~often)[0]
+        rare = rare[np.argsort(term[rare], kind="stable")]
+        return cls(examples.column("doc_id").to_numpy(), toxic, dict(zip(words.dictionary.take(pa.array(order)).to_pylist(), range(n_words), strict=True)),
+                   weights, common, np.concatenate([[0], np.cumsum(documents)]), place[rare], values[rare])
+
+    def cosines(self, texts: list[Counter[bytes]]) -> np.ndarray:
+        """The cosine of each text with each example."""
+        dense = np.zeros((len(texts), len(self.common)), np.float32)
+        rest = np.zeros((len(texts), len(self.ids)), np.float32)
+        for i, counts in enumerate(texts):
+            if not counts:
+                continue
+            at = np.fromiter(map(self.number.get, counts, repeat(len(self.number))), np.int64, len(counts))
+            w = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.weights[at]
+            w /= np.sqrt(w @ w)
+            often = at < len(self.common)
+            dense[i, at[often]] = w[often]
+            at, w = at[~often], w[~often]
+            sizes = self.starts[at + 1] - self.starts[at]
+            rows = np.arange(sizes.sum()) + np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes)
+            rest[i] = np.bincount(self.places[rows], np.repeat(w, sizes) * self.values[rows], minlength=len(self.ids))
+        return dense @ self.common + rest
+
+    def nearest(self, texts: list[Counter[bytes]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, positions and cosines of the k most similar examples with a word in common, best first, ties by doc_id."""
         k = min(k, len(self.ids))
-        w = w.astype(np.float32)
-        bound = w @ self.bounds[at]
-        order = np.argsort(-bound, kind="stable")
-        first = order[:max(2, -(-2 * k // BLOCK))]
-        places, scores = self._score(first, at, w)
-        worst = np.partition(scores, -k)[-k] if len(scores) >= k else -1.0
-        rest = order[len(first):]
-        rest = rest[bound[rest] >= worst - 1e-6]
-        if len(rest):
-            more, more_scores = self._score(rest, at, w)
-            places, scores = np.concatenate([places, more]), np.concatenate([scores, more_scores])
-        best = np.lexsort((places, -scores))[:k]
-        return places[best], scores[best]
-
-    def _score(self, blocks: np.ndarray, at: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        scores = np.tensordot(w, self.postings[self.slots[np.ix_(at, blocks)]], 1).ravel()
-        places = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        real = places < len(self.ids)
-        return places[real], scores[real]
-
-
-def _vote(index: Index, at: np.ndarray, w: np.ndarray, prior: float) -> tuple[float, list[int]]:
-    """The toxic share of the neighbours and the three nearest of them; far neighbours leave the score at the prior."""
-    places, cosines = index.nearest(at, w, NEIGHBOURS)
+        for at in range(0, len(texts), ROWS):
+            for scores in self.cosines(texts[at:at + ROWS]).round(5):
+                places = np.nonzero(scores >= max(np.partition(scores, -k)[-k], 1e-5))[0]
+                places = places[np.argsort(-scores[places], kind="stable")][:k]
+                yield places, scores[places]
+
+
+def _vote(index: Index, places: np.ndarray, cosines: np.ndarray) -> tuple[float, list[int]]:
+    """The toxic share of the neighbours and the three nearest of them; far neighbours leave the score at the share of all."""
     weights = np.clip(cosines, 0.0, 1.0).astype(np.float64) ** 2
-    score = (float(weights @ index.toxic[places]) + 0.01 * prior) / (float(weights.sum()) + 0.01)
+    score = (float(weights @ index.toxic[places]) + 0.01 * float(index.toxic.mean())) / (float(weights.sum()) + 0.01)
     return min(1.0, max(0.0, score)), index.ids[places[:3]].tolist()
 
 
@@ -170,42 +140,31 @@ def score(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None,
 
     ``labels`` (doc_id, toxic 0 or 1) marks rows of ``labelled``, by default
     ``docs`` itself; other labels and unknown ids are ignored. ``evidence``
-    lists the doc_ids of the three most similar examples. A null or empty text
-    is scored like any other. Without examples of both kinds every score is the
-    toxic share of the examples, or 0 if there are none.
+    lists the doc_ids of the three most similar examples. A text that has no
+    word in common with any example, such as a null or empty one, has no
+    evidence and gets the toxic share of the examples. Without examples of both
+    kinds every score is that share, or 0 if there are none.
     """
-    spark: SparkSession = docs.sparkSession
-    limit_batches(spark)
-    store = Stored(spark, "toxicity")
+    limit_batches(docs.sparkSession)
     narrow = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     source = narrow if labelled is None else labelled.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sample = store.keep(labels.filter(F.col("toxic").isin(0, 1)).select(F.col(key).cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-                        .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES), "sample")
-    texts = store.keep(source.join(F.broadcast(sample), "doc_id"), "examples")
-    sizes = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    prior = toxic / max(1, toxic + clean)
-    if not toxic or not clean:
-        return narrow.select("doc_id", F.lit(prior).alias("score"), F.array().cast("array<long>").alias("evidence"))
-    terms = choose_terms(texts, toxic, clean)
-    features = store.keep(count_features(narrow, terms), "features")
-    total = features.count()
-    spread = {r["t"]: r["n"] for r in features.select(F.explode("terms").alias("t")).groupBy("t").agg(F.count("*").alias("n")).collect()}
-    idf = np.array([math.log((total + 1) / (spread.get(i, 0) + 1)) + 0.1 for i in range(len(terms))])
-    labelled_features = count_features(texts.select("doc_id", "text"), terms).join(F.broadcast(sample), "doc_id")
-    examples = [(r["doc_id"], r["toxic"], *weigh(r["terms"], r["counts"], r["n_words"], idf)) for r in labelled_features.collect()]
-    shared = spark.sparkContext.broadcast((Index.build(examples, len(terms)), idf, prior))
+    sample = labels.filter(F.col("toxic").isin(0, 1)).select(F.col(key).cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")) \
+        .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
+    examples = _examples(source.join(F.broadcast(sample), "doc_id")).toArrow()
+    share = pc.mean(examples.column("toxic")).as_py() or 0.0
+    if share in (0.0, 1.0):
+        return narrow.select("doc_id", F.lit(share).alias("score"), F.array().cast("array<long>").alias("evidence"))
+    shared = docs.sparkSession.sparkContext.broadcast(Index.build(examples))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, weights, share = shared.value
-        for batch in batches:
-            found = [_vote(index, *weigh(t, c, n, weights), share) for t, c, n in
-                     zip(*[batch.column(x).to_pylist() for x in ("terms", "counts", "n_words")], strict=True)]
+        index = shared.value
+        for part in text_slices(batches, "text"):
+            found = [_vote(index, *x) for x in index.nearest([count_words(x) for x in as_text(part, "text")], NEIGHBOURS)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))],
+                [part.column("doc_id"), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))],
                 ["doc_id", "score", "evidence"])
 
-    return features.mapInArrow(run, "doc_id long, score double, evidence array<long>")
+    return narrow.mapInArrow(run, "doc_id long, score double, evidence array<long>")
 
 
 def held_out(key: str | Column) -> Column:

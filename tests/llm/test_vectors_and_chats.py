@@ -75,6 +75,19 @@ def test_vector_groups_equal_brute_force(spark, rows, monkeypatch, cell_rows):
     assert vector_duplicates.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_copies_visit_each_other_whatever_their_batch():
+    rng = np.random.default_rng(5)
+    for _ in range(400):
+        v = rng.normal(size=64).astype(np.float32).astype(float)
+        v /= np.sqrt(v @ v)
+        centres = np.array([v, *rng.normal(size=(5, 64)), v, v * 3, v])
+        centres /= np.sqrt(np.einsum("ij,ij->i", centres, centres))[:, None]
+        between = vector_duplicates.gaps(centres)
+        placed = [vector_duplicates.open_cells(np.repeat(v[None], n, axis=0), centres, between, 0.2) for n in (1, 2, 3, 4, 50)]
+        homes = {int(h) for home, _ in placed for h in home}
+        assert all(visits[:, list(homes)].all() for _, visits in placed)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(1, i) for i in range(2, 40)] + [(50, 50), (None, 3), (7, 2)]
     got = {r.node: r.component for r in components(spark, spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}

@@ -151,6 +151,23 @@ def _compare(members: pa.Table, visitors: pa.Table, cosine: float) -> pa.Table:
     return pa.table({"vec_id": pa.array(ids, pa.int64()), "other": pa.array(others, pa.int64(), mask=counts > 0), "n_links": pa.array(counts, pa.int64())})
 
 
+def gaps(centres: np.ndarray) -> np.ndarray:
+    """The distance between each two centres, from their differences, as products lose the digits of small ones."""
+    return np.array([np.linalg.norm(centres - c, axis=1) for c in centres])
+
+
+def open_cells(units: np.ndarray, centres: np.ndarray, between: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each vector, and for each cell whether it may hold a vector within ``limit``.
+
+    A partner of another cell lies beyond the plane midway between the two
+    centres. Products of equal vectors can differ in their last digits from
+    batch to batch, so a cell that is as near but for SLACK is open too.
+    """
+    near = units @ centres.T
+    home = near.argmax(axis=1)
+    return home, near.max(axis=1)[:, None] - near <= (limit + SLACK) * between[home] + SLACK
+
+
 def _cells(rows: DataFrame, cosine: float) -> DataFrame:
     """Add home, the cell of each vector, and visits, all cells that may hold a close one."""
     group = ["label", "dims"]
@@ -158,10 +175,11 @@ def _cells(rows: DataFrame, cosine: float) -> DataFrame:
     slot = F.pmod(F.xxhash64("vec_id"), F.least(F.lit(MAX_CELLS), F.ceil(F.col("n") / CELL_ROWS)))
     chosen = rows.join(F.broadcast(large), group).groupBy(*group, slot.alias("slot")).agg(F.min_by("vector", "vec_id").alias("vector")).collect()
     centres: dict[tuple, np.ndarray] = {}
-    for r in sorted(chosen, key=lambda r: r["slot"]):
+    for r in chosen:
         v = np.array(r["vector"], np.float64)
         centres.setdefault((r["label"], r["dims"]), []).append(v / np.sqrt(v @ v))
-    centres = {k: np.array(v) for k, v in centres.items()}
+    centres = {k: np.unique(np.array(v), axis=0) for k, v in centres.items()}
+    between = {k: gaps(c) for k, c in centres.items()}
     limit = math.sqrt(max(0.0, 2.0 - 2.0 * cosine))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,14 +187,9 @@ def _cells(rows: DataFrame, cosine: float) -> DataFrame:
             table, home, visits = pa.table(batch), np.zeros(batch.num_rows, np.int32), [[0]] * batch.num_rows
             keys = list(zip(batch.column("label").to_pylist(), batch.column("dims").to_pylist(), strict=True))
             for key in set(keys) & set(centres):
-                at, c = np.array([i for i, k in enumerate(keys) if k == key]), centres[key]
-                near = _units(table.take(at)) @ c.T
-                own = near.argmax(axis=1)
-                home[at] = own
-                # A partner of another cell lies beyond the plane midway between the two centres.
-                to_plane = (near.max(axis=1)[:, None] - near) / np.maximum(_distances(c, c)[own], 1e-300)
-                open_cells = (to_plane <= limit + SLACK) | (near == near.max(axis=1)[:, None])
-                for i, cells in zip(at.tolist(), open_cells, strict=True):
+                at = np.array([i for i, k in enumerate(keys) if k == key])
+                home[at], visited = open_cells(_units(table.take(at)), centres[key], between[key], limit)
+                for i, cells in zip(at.tolist(), visited, strict=True):
                     visits[i] = np.nonzero(cells)[0].tolist()
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home), pa.array(visits, pa.list_(pa.int32()))], [*batch.schema.names, "home", "visits"])
 

@@ -170,6 +170,13 @@ def test_packing_holds_every_id_once(spark, docs, texts):
     assert packing.pack(empty(spark), vocabulary("byte_bpe_50k.json")).count() == 0
 
 
+def test_repeated_rows_are_packed_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    docs = spark.range(600).select(F.lit(None).cast("long").alias("doc_id"), F.lit("").alias("text"))
+    rows = packing.pack(docs, vocabulary("byte_bpe_50k.json"), length=64).collect()
+    assert len(rows) == 600 and max(Counter(r.sequence_id >> 32 for r in rows).values()) <= 100
+
+
 def test_licence_templates(spark):
     rows = [(1, "Licensed under the Apache License, Version 2.0."), (2, "licensed under the terms of the apache license"),
             (3, "licensed under the blue apache license"), (4, "CC-BY cc by; ALL rights\nreserved"), (5, None), (6, ""),

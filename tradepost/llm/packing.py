@@ -103,7 +103,9 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 1024, key: str = "doc_i
     Offsets within a sequence have no gaps. A null or empty text is one piece
     that holds only the end id. Repeated rows are packed as often as they occur.
     """
-    found = Stored(docs.sparkSession, "packing").keep(pieces(docs, vocabulary, length, key, text, with_ids), "pieces")
+    # The number is drawn per row, as rows may repeat in every column, and stored, as a second draw could differ.
+    drawn = pieces(docs, vocabulary, length, key, text, with_ids).withColumn("part", (F.rand(0) * (1 << 31)).cast("int"))
+    found = Stored(docs.sparkSession, "packing").keep(drawn, "pieces")
     groups = max(1, -(-found.count() // GROUP_PIECES))
 
     def place(table: pa.Table) -> pa.Table:
@@ -112,9 +114,8 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 1024, key: str = "doc_i
         first = table.column("part")[0].as_py() << 32
         return table.append_column("sequence_id", pa.array(bins + first)).append_column("offset", pa.array(offsets)).drop_columns("part")
 
-    schema = ", ".join(f"{n} {'long' if t == 'bigint' else t}" for n, t in found.dtypes) + ", sequence_id long, offset long"
-    part = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups))
-    return found.withColumn("part", part).groupBy("part").applyInArrow(place, schema)
+    schema = ", ".join(f"{n} {'long' if t == 'bigint' else t}" for n, t in found.drop("part").dtypes) + ", sequence_id long, offset long"
+    return found.withColumn("part", F.col("part") % groups).groupBy("part").applyInArrow(place, schema)
 
 
 def sequences(packed: DataFrame, length: int = 1024) -> DataFrame:

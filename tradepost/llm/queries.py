@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepost.llm import bpe, licenses, neighbours, packing, passages, piece_counts, simhash, toxicity, vector_duplicates
+from tradepost.llm import bpe, languages, licenses, neighbours, packing, passages, piece_counts, simhash, toxicity, vector_duplicates
 
 
 def vocabulary(name: str) -> str:
@@ -73,3 +73,10 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all vectors with equal labels, at a cosine of 0.98."""
     return vector_duplicates.near_duplicates(spark.read.parquet(f"{root}/embeddings.parquet"), cosine=0.98)
+
+
+def language_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from those outside the held-out fifth."""
+    docs = documents(spark, root)
+    filters = languages.learn(docs.filter(~languages.held_out("doc_id")))
+    return languages.predict(docs.select("doc_id", languages.held_out("doc_id").alias("held_out"), "text"), filters).drop("text")

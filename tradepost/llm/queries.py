@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepost.llm import bpe, languages, licenses, neighbours, packing, passages, piece_counts, search, simhash, toxicity, vector_duplicates
+from tradepost.llm import bpe, languages, licenses, neighbours, packing, passages, phrases, piece_counts, search, simhash, toxicity, vector_duplicates
 
 
 def vocabulary(name: str) -> str:
@@ -82,6 +82,11 @@ def language_predictions(spark: SparkSession, root: str) -> DataFrame:
     return languages.predict(docs.select("doc_id", languages.held_out("doc_id").alias("held_out"), "text"), filters).drop("text")
 
 
+def collocated_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most above chance."""
+    return phrases.collocations(documents(spark, root), top=2_000)
+
+
 def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
     """The 20 documents that match each benchmark text best by its words."""
     return search.search(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), k=20)

@@ -24,6 +24,14 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_LIMIT, str(BATCH_BYTES))
 
 
+def unused_name(taken: list[str], name: str) -> str:
+    """``name``, lengthened until no column is called that."""
+    known = {c.lower() for c in taken}
+    while name.lower() in known:
+        name += "_"
+    return name
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with at most ``limit`` bytes of text, or a single longer text."""
     for batch in batches:

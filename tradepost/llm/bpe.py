@@ -60,8 +60,8 @@ class Encoder:
         self.pieces = regex.compile(pattern)
         self.normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self.split = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
-        self.words = Memo(self.merge)
-        self.chunks = Memo(self._chunk, 500_000)
+        self.words = Memo(self.merge, longest=64)
+        self.chunks = Memo(self._chunk, 500_000, longest=64)
 
     def merge(self, word: str) -> tuple[int, ...]:
         """The ids of one word."""

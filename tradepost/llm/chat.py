@@ -45,9 +45,19 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("string").alias("ref"), F.lit(0).alias("units"))).cast(PARTS)
 
 
-def _visit(part: Column, at: Column) -> Column:
-    return F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit("")))).when(
-        part["kind"].isin(*UNIT_TOKENS), F.concat(F.lit("<|"), part["kind"], F.lit(":"), at.cast("string"), F.lit("|>"))).otherwise("")
+def _flatten(parts: Column) -> Column:
+    """The content as one text. Texts that meet are escaped together, as a control string could be split between them."""
+    numbered = F.transform(parts, lambda p, i: F.struct(p["kind"].alias("kind"), p["text"].alias("text"), i.alias("at")))
+
+    def visit(state: Column, part: Column) -> Column:
+        place = F.concat(F.lit("<|"), part["kind"], F.lit(":"), part["at"].cast("string"), F.lit("|>"))
+        attached = F.coalesce(part["kind"].isin(*UNIT_TOKENS), F.lit(False))
+        said = F.when(part["kind"] == "text", part["text"])
+        return F.struct(F.when(attached, F.concat(state["done"], escape(state["open"]), place)).otherwise(state["done"]).alias("done"),
+                        F.when(attached, "").otherwise(F.concat(state["open"], F.coalesce(said, F.lit("")))).alias("open"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(numbered, start, visit, lambda state: F.concat(state["done"], escape(state["open"])))
 
 
 def format_turns(turns: DataFrame, content: str = "content", role: str = "role") -> DataFrame:
@@ -60,7 +70,7 @@ def format_turns(turns: DataFrame, content: str = "content", role: str = "role")
     """
     parts = F.coalesce(F.col(content), F.array().cast(PARTS))
     tokens = F.create_map(*[F.lit(x) for pair in UNIT_TOKENS.items() for x in pair])
-    body = F.array_join(F.transform(parts, _visit), "")
+    body = _flatten(parts)
     head = F.concat(F.lit(START), escape(F.coalesce(F.col(role), F.lit(""))), F.lit(ROLE_END))
     placed = F.transform(parts, lambda p, i: F.struct(
         i.alias("position"), p["kind"].alias("kind"), p["ref"].alias("ref"), (tokens[p["kind"]] * p["units"]).alias("tokens")))

@@ -7,14 +7,18 @@ from typing import Any
 
 
 class Memo(dict):
-    """``memo[key]`` is ``compute(key)``; the first ``limit`` keys are remembered, later ones recomputed."""
+    """``memo[key]`` is ``compute(key)``; the first ``limit`` keys are remembered, later ones recomputed.
 
-    def __init__(self, compute: Callable[[Any], Any], limit: int = 250_000) -> None:
+    Keys of more than ``longest`` characters or bytes are never remembered, as
+    a few long texts would fill the memory that many words need.
+    """
+
+    def __init__(self, compute: Callable[[Any], Any], limit: int = 250_000, longest: int | None = None) -> None:
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.longest = compute, limit, longest
 
     def __missing__(self, key: Hashable) -> Any:
         value = self.compute(key)
-        if len(self) < self.limit:
+        if len(self) < self.limit and (self.longest is None or len(key) <= self.longest):
             self[key] = value
         return value

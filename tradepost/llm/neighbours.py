@@ -13,6 +13,8 @@ task's work, so neither the queries nor the vectors need to fit one machine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +27,8 @@ SHARD_ROWS = 8_192
 QUERY_ROWS = 4_096
 LEAF_ROWS = 512
 RELAX = 1.0
+SLACK = 1e-10
+MAX_PAIRS = 1 << 20
 
 
 class VantageTree:
@@ -54,6 +58,24 @@ class VantageTree:
         self._visit(self.root, np.arange(len(queries)))
         return self.at, self.best
 
+    def reaching(self, queries: np.ndarray, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a query and a row whose inner product is at least the query's floor, leaf by leaf."""
+        lengths = np.einsum("ij,ij->i", queries, queries)
+        worst = np.sqrt(np.maximum(0.0, lengths + self.square - 2 * floors))
+        todo = [(self.root, np.arange(len(queries)))]
+        while todo:
+            node, who = todo.pop()
+            if len(node) == 1:
+                at, rows = np.nonzero(queries[who] @ self.points[node[0]].T >= floors[who, None])
+                yield who[at], node[0][rows]
+                continue
+            vantage, inner, outer, near, far = node
+            away = np.sqrt(np.maximum(0.0, lengths[who] + self.square - 2 * (queries[who] @ self.points[vantage])))
+            for side, gap in ((near, away - inner), (far, outer - away)):
+                visits = who[gap * self.relax <= worst[who] + 1e-9]
+                if len(visits):
+                    todo.append((side, visits))
+
     def _visit(self, node: tuple, who: np.ndarray) -> None:
         if not len(who):
             return
@@ -74,8 +96,22 @@ class VantageTree:
             self._visit(side, who[late & (gap * self.relax <= worst + 1e-9)])
 
 
+def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions of each query's k best pairs, best first, ties by the smaller id."""
+    order = np.lexsort((ids, -scores, query))
+    sorted_query = query[order]
+    begins = np.flatnonzero(np.diff(sorted_query, prepend=-1))
+    rank = np.arange(len(order)) - np.repeat(begins, np.diff(np.append(begins, len(order))))
+    return order[rank < k]
+
+
 def _search_shard(stored: pa.Table, asked: pa.Table, k: int, relax: float) -> pa.Table:
-    """The k best stored rows of every query; copies of a vector are searched once and then told apart by id."""
+    """The k best stored rows of every query; copies of a vector are searched once and then told apart by id.
+
+    The tree's products may differ in their last digits from the score of a
+    pair. They only say how far the k best can reach; what reaches that far is
+    then compared by score and id.
+    """
     found: list[np.ndarray] = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
     if len(stored) and len(asked):
         ids, points = stored.column("vec_id").to_numpy(), matrix(stored, "vector")
@@ -84,22 +120,28 @@ def _search_shard(stored: pa.Table, asked: pa.Table, k: int, relax: float) -> pa
         distinct, group = np.unique(points, axis=0, return_inverse=True)
         by_group = np.argsort(group.ravel(), kind="stable")
         starts = np.append(0, np.cumsum(np.bincount(group.ravel())))
+        least = ids[by_group[starts[:-1]]]
         queries, query_ids = matrix(asked, "vector"), asked.column("vec_id").to_numpy()
-        at, _ = VantageTree(distinct, float(stored.column("reach")[0].as_py())).search(queries, k + 1, relax)
-        rows, columns = np.nonzero(at >= 0)
-        groups = at[rows, columns]
-        exact = np.einsum("ij,ij->i", queries[rows], distinct[groups])
+        reach = float(stored.column("reach")[0].as_py())
+        tree = VantageTree(distinct, reach)
+        _, best = tree.search(queries, k + 1, relax)
+        slack = SLACK * reach * np.sqrt(np.einsum("ij,ij->i", queries, queries))
+        rows, groups, exact = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        for who, near in tree.reaching(queries, best.min(axis=1) - slack):
+            rows, groups = np.concatenate([rows, who]), np.concatenate([groups, near])
+            exact = np.concatenate([exact, np.einsum("ij,ij->i", queries[who], distinct[near])])
+            if len(rows) > MAX_PAIRS:
+                keep = _best(rows, least[groups], exact, k + 1)
+                rows, groups, exact = rows[keep], groups[keep], exact[keep]
+        keep = _best(rows, least[groups], exact, k + 1)
+        rows, groups, exact = rows[keep], groups[keep], exact[keep]
         copies = np.minimum(starts[groups + 1] - starts[groups], k + 1)
         owner = np.repeat(np.arange(len(groups)), copies)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(copies) - copies, copies)
         vec, query, score = ids[by_group[starts[groups[owner]] + nth]], query_ids[rows[owner]], exact[owner]
-        other = vec != query
-        vec, query, score = vec[other], query[other], score[other]
-        order = np.lexsort((vec, -score, query))
-        vec, query, score = vec[order], query[order], score[order]
-        begins = np.nonzero(np.append(True, query[1:] != query[:-1]))[0] if len(query) else np.zeros(0, np.int64)
-        rank = np.arange(len(query)) - np.repeat(begins, np.diff(np.append(begins, len(query))))
-        found = [query[rank < k], vec[rank < k], score[rank < k]]
+        other = np.flatnonzero(vec != query)
+        keep = other[_best(query[other], vec[other], score[other], k)]
+        found = [query[keep], vec[keep], score[keep]]
     return pa.table({"query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()), "score": pa.array(found[2], pa.float64())})
 
 
@@ -109,7 +151,8 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id",
 
     Nearest is the largest inner product, ties go to the smaller id, ranks
     start at 1. Null and all-zero vectors, and those with a null or infinite
-    component, take no part; vectors of unequal length are never compared.
+    component, take no part; vectors of unequal length are never compared. Rows
+    that repeat both id and vector take part once.
     """
     spark = rows.sparkSession
     store = Stored(spark, "neighbours")

@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tradepost.llm.batches import as_text, limit_batches, text_slices
 from tradepost.llm.bpe import byte_letters, read_file
@@ -41,8 +42,15 @@ class ByteEncoder:
         ranks = {bytes(of_letter[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self.bpe = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
+        self.content, self.patient = content, None
+
     def encode(self, text: str) -> bytes:
-        return array("I", self.bpe.encode(text, allowed_special="all")).tobytes()
+        try:
+            ids = self.bpe.encode(text, allowed_special="all")
+        except ValueError:  # its pattern fails on runs of about a million blanks; a slower encoder with equal ids does not
+            self.patient = self.patient or Tokenizer.from_str(self.content)
+            ids = self.patient.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=1)

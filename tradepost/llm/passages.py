@@ -28,12 +28,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradepost.llm.batches import as_bytes, limit_batches, text_slices
+from tradepost.llm.batches import as_bytes, limit_batches, text_slices, unused_name
 
 WINDOW = 13
 PERIOD = 7
 COVER = (0, 1, 3)
 BATCH_HASHES = 1_000_000
+RANGE_BYTES = 4 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PACKED = "bucket int, known boolean, hashes binary, docs binary"
 
@@ -124,17 +125,12 @@ def _packed_rows(hashes: np.ndarray, docs: np.ndarray, both: bool, buckets: int)
     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["bucket", "known", "hashes", "docs"])
 
 
-def _per_document(docs: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(docs, kind="stable")
-    docs, hashes = docs[order], hashes[order]
-    starts = np.nonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))[0] if len(docs) else np.zeros(0, np.int64)
-    offsets = np.append(starts, len(docs)).astype(np.int32)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(docs[starts]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes.view(np.int64)))], ["doc_id", "hashes"])
+def _rows(docs: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(hashes.view(np.int64))], ["doc_id", "hash"])
 
 
-def _shared(packed: DataFrame, both: bool) -> DataFrame:
-    """(doc_id, hashes): of each document the hashes that repeat another's, gathered over all batches."""
+def _shared(packed: DataFrame, both: bool, key: str, hashes: str) -> DataFrame:
+    """Of each document (``key``) the hashes that repeat another's, gathered over all batches."""
     def read(hashes: list[bytes], docs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         keys = [np.ascontiguousarray(np.frombuffer(d, np.uint8).reshape(8, -1).T).view(np.int64).ravel() for d in docs]
         return np.frombuffer(b"".join(hashes), np.uint64), np.concatenate([np.zeros(0, np.int64), *keys])
@@ -143,7 +139,7 @@ def _shared(packed: DataFrame, both: bool) -> DataFrame:
         if hashes:
             h, d = read(hashes, docs)
             order, repeats, _ = _judge(h, d, both)
-            yield _per_document(d[order][repeats], h[order][repeats])
+            yield _rows(d[order][repeats], h[order][repeats])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, hashes, docs = None, [], []
@@ -154,25 +150,25 @@ def _shared(packed: DataFrame, both: bool) -> DataFrame:
                     bucket, hashes, docs = b, [], []
                 if known:
                     values, keys = read([h], [d])
-                    yield _per_document(keys, values)
+                    yield _rows(keys, values)
                 else:
                     hashes.append(h)
                     docs.append(d)
         yield from compare(hashes, docs)
 
-    parts = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "doc_id long, hashes array<long>")
-    return parts.groupBy(F.col("doc_id").alias("doc_key")).agg(F.flatten(F.collect_list("hashes")).alias("_hashes"))
+    found = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "doc_id long, hash long")
+    return found.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list("hash").alias(hashes))
 
 
-def _pack(texts: DataFrame, both: bool, buckets: int, window: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The anchors of all texts, or, given the shared anchors of each, the windows around them."""
-    near = "_hashes" in texts.columns
+def _pack(texts: DataFrame, both: bool, buckets: int, window: int) -> DataFrame:
+    """The anchors of all texts (doc_id, text) or, given the shared anchors of each (hashes), the windows around them."""
+    near = "hashes" in texts.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, keys, total = [], [], 0
-        for part in text_slices(batches, text):
-            shared = part.column("_hashes").to_pylist() if near else [None] * part.num_rows
-            for doc, x, known in zip(part.column(key).to_pylist(), as_bytes(part, text), shared, strict=True):
+        for part in text_slices(batches, "text"):
+            shared = part.column("hashes").to_pylist() if near else [None] * part.num_rows
+            for doc, x, known in zip(part.column("doc_id").to_pylist(), as_bytes(part, "text"), shared, strict=True):
                 words = _word_hashes(x.split())
                 some = windows_near(words, np.array(known, np.int64).view(np.uint64), window) if near else anchors(words, window)
                 found.append(some)
@@ -200,22 +196,26 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     if window < PERIOD + 1:
         raise ValueError(f"window must have more than {PERIOD} words")
     limit_batches(docs.sparkSession)
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.drop("n_words", "n_removed").withColumn("_key", F.col(key).cast("long"))
-    own = docs.filter("_key is not null")
-    places = _shared(_pack(own.select(F.col("_key").alias("doc_id"), F.col(text).alias("text")), both=True, buckets=buckets, window=window), True)
+    docs = docs.drop("n_words", "n_removed")
+    names = docs.columns
+    own_key, found_key, hashes = (unused_name(names, n) for n in ("own_key", "found_key", "hashes"))
+    docs = docs.withColumn(own_key, F.col(key).cast("long"))
+    own = docs.filter(F.col(own_key).isNotNull())
+    # Ranges of hashes that a task can hold however large the corpus is; a text has at most half as many words as bytes.
+    size = own.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    buckets = max(1, -(-size // RANGE_BYTES))
+    places = _shared(_pack(own.select(F.col(own_key).alias("doc_id"), F.col(text).alias("text")), True, buckets, window), True, found_key, hashes)
     # Both joins take the same rows and columns, so that the texts are shuffled once and read twice.
-    near = own.join(places, own["_key"] == places["doc_key"])
-    found = _shared(_pack(near, key="_key", text=text, both=False, buckets=buckets, window=window), False)
-    joined = own.join(found, own["_key"] == found["doc_key"], "left").drop("doc_key").unionByName(
-        docs.filter("_key is null"), allowMissingColumns=True).drop("_key")
-    names = [c for c in joined.columns if c != "_hashes"]
+    near = own.join(places, F.col(own_key) == F.col(found_key)).select(F.col(own_key).alias("doc_id"), F.col(text).alias("text"), F.col(hashes).alias("hashes"))
+    found = _shared(_pack(near, False, buckets, window), False, found_key, hashes)
+    joined = own.join(found, F.col(own_key) == F.col(found_key), "left").select(*names, hashes).unionByName(
+        docs.filter(F.col(own_key).isNull()).select(*names), allowMissingColumns=True)
     schema = joined.select(*names, F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text):
             texts, counts, cuts = part.column(text).to_pylist(), [], []
-            for i, known in enumerate(part.column("_hashes").to_pylist()):
+            for i, known in enumerate(part.column(hashes).to_pylist()):
                 words = (texts[i] or "").encode().split()
                 gone = 0
                 if known:

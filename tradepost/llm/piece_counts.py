@@ -87,7 +87,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     pieces = docs.sparkSession.sparkContext.broadcast(read_pieces(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = Memo(PieceCounter(pieces.value).count)
+        lengths = Memo(PieceCounter(pieces.value).count, longest=64)
         for part in text_slices(batches, "text"):
             words = [x.split() for x in as_text(part, "text")]
             yield pa.RecordBatch.from_arrays(

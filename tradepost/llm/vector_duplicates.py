@@ -1,7 +1,8 @@
 """Near-duplicate vectors within a label, by two cover trees walked side by side.
 
 A node of a cover tree has a centre and the distance to its farthest point; its
-children cover the same points with half the radius. Two nodes are compared by
+children cover the same points with half the radius. Where LONELY points in a
+row have no other within that radius, splitting stops. Two nodes are compared by
 their centres: too far apart, and no pair below them is close; near enough, and
 all pairs are; otherwise their children are compared. Every pair of vectors
 with a cosine of at least the threshold is found, but a tight group is counted
@@ -31,6 +32,8 @@ CELL_ROWS = 4_096
 MAX_CELLS = 64
 MAX_CUT_LABELS = 64
 SMALL = 16
+BLOCK = 512
+LONELY = 32
 SLACK = 1e-9
 
 
@@ -59,13 +62,24 @@ def cover_tree(units: np.ndarray, rows: np.ndarray, radius: float = 2.0) -> Node
         return node
     while radius / 2 >= node.radius:
         radius /= 2
-    rest = rows
+    rest, single, lonely = rows, [], 0
     while len(rest):
         covered = _distances(units[rest], units[rest[:1]])[:, 0] <= radius / 2
         covered[0] = True
         group = rest[covered]
-        node.children.append(Node(int(group[0]), 0.0, group) if len(group) == 1 else cover_tree(units, group, radius / 2))
+        if len(group) == 1:
+            single.append(group)
+            lonely += 1
+        else:
+            node.children.append(cover_tree(units, group, radius / 2))
+            lonely = 0
         rest = rest[~covered]
+        if lonely == LONELY:
+            single.append(rest)
+            break
+    if single:  # a block comparison of scattered vectors is cheaper than a node for each
+        points = np.concatenate(single)
+        node.children.append(Node(int(points[0]), float(_distances(units[points], units[points[:1]]).max()), points))
     return node
 
 
@@ -110,25 +124,18 @@ class Links:
             some, others = todo.pop()
             reach_b = np.array([n.radius for n in others])
             centres_b = self.b[[n.centre for n in others]]
-            single_b = [len(n.points) == 1 for n in others]
             for at in range(0, len(some), 1024):
                 part = some[at:at + 1024]
                 between = _distances(self.a[[n.centre for n in part]], centres_b)
                 reach = np.array([n.radius for n in part])[:, None] + reach_b
                 open_pairs = between <= reach + self.limit + SLACK
-                alone = np.ix_([len(n.points) == 1 for n in part], single_b)
-                if open_pairs[alone].any():  # single vectors are compared together
-                    pairs = np.zeros_like(open_pairs)
-                    pairs[alone] = open_pairs[alone]
-                    self._each(np.array([part[i].centre for i in np.nonzero(pairs.any(axis=1))[0]]),
-                               np.array([others[j].centre for j in np.nonzero(pairs.any(axis=0))[0]]))
-                open_pairs[alone] = False
                 for i, j in np.argwhere(open_pairs).tolist():
                     x, y = part[i], others[j]
                     if between[i, j] + reach[i, j] < self.limit - SLACK:
                         self._all(x.points, y.points)
                     elif len(x.points) * len(y.points) <= SMALL * SMALL or not (x.children or y.children):
-                        self._each(x.points, y.points)
+                        for block in range(0, len(x.points), BLOCK):
+                            self._each(x.points[block:block + BLOCK], y.points)
                     elif x.children and (x.radius >= y.radius or not y.children):
                         todo.append((x.children, [y]))
                     else:
@@ -204,7 +211,8 @@ def near_duplicates(rows: DataFrame, cosine: float = 0.98, key: str = "vec_id",
     least ``cosine``. component_id is the smallest id reachable over links, the
     row's own included, and ``kept`` marks the rows that have it. A null label,
     and a null, zero or non-finite vector, links with nothing; nor do vectors
-    of unequal length. Rows that share an id are not linked by it alone.
+    of unequal length. Rows that share an id are not linked by it alone. A
+    row that repeats another one counts once in n_links and is returned again.
     """
     spark = rows.sparkSession
     store = Stored(spark, "vector-duplicates")

@@ -21,7 +21,7 @@ def matrix(table: pa.Table, column: str) -> np.ndarray:
 
 
 def comparable(rows: DataFrame, key: str, vector: str, **more: Column) -> DataFrame:
-    """vec_id, vector, dims and ``more`` of the rows that have an id and a usable vector."""
+    """vec_id, vector, dims and ``more`` of the rows that have an id and a usable vector; rows that repeat in all of them appear once."""
     return rows.filter(usable(F.col(vector)) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("vec_id"), F.col(vector).alias("vector"), F.size(vector).alias("dims"),
-        *[column.alias(name) for name, column in more.items()])
+        *[column.alias(name) for name, column in more.items()]).distinct()

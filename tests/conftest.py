@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -14,8 +13,6 @@ def data_root(sf: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores="4", shuffle_partitions=8, app="tradepost-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tradepost-test-ckpt-"))
     yield s
 
 

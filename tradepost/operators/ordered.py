@@ -103,6 +103,25 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     return joined.select(*cols, F.coalesce(f"_w.{out}", f"_c.{_OFF}").alias(out))
 
 
+def earlier_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], prefix: str,
+                   chunk: Column) -> DataFrame:
+    """Add ``prefix`` + name for each column: its last value that is not null among the key's rows before this one.
+
+    ``order`` and ``chunk`` are as in ``running_total``. Each chunk hands the
+    last value of every column to the next ones.
+    """
+    keys, base = list(keys), df.withColumn(_CHUNK, chunk)
+    inner = Window.partitionBy(*keys, _CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = base.select("*", *[F.last(c, True).over(inner).alias(f"{prefix}{c}") for c in columns])
+    lasts = base.groupBy(*keys, _CHUNK).agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_last_{c}") for c in columns])
+    prior = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(*keys, _CHUNK, *[F.last(f"_last_{c}", True).over(prior).alias(f"_carried_{c}") for c in columns])
+    w, o = within.alias("_w"), carried.alias("_o")
+    joined = w.join(o, _null_safe_on(w, o, keys + [_CHUNK]), "left")
+    return joined.select(*[F.col(f"_w.{c}") for c in df.columns],
+                         *[F.coalesce(f"_w.{prefix}{c}", f"_o._carried_{c}").alias(f"{prefix}{c}") for c in columns])
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key by ``order`` (keys with few rows, e.g. ids)."""
     w = Window.partitionBy(*keys).orderBy(*order)

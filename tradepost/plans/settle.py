@@ -284,13 +284,16 @@ _WITHDRAW_OUT = T.StructType([T.StructField("cmd_id", T.LongType()),
                               T.StructField("balance_after", T.DecimalType(14, 2))])
 
 
-def settle_withdrawals(log: DataFrame, shops: DataFrame) -> DataFrame:
-    """Withdrawals one by one against a balance that only accepted ones lower."""
+def settle_withdrawals(log: DataFrame, shops: DataFrame, credits: DataFrame | None = None) -> DataFrame:
+    """Withdrawals one by one against a balance that only accepted ones lower.
+
+    ``credits`` (user_id, received_at, cmd_id, credit) raise it in between.
+    """
     # The fold callbacks are local so they travel to executors by value.
     def fold(balance, rows, _key):
         accepted, after = [], []
         for amount in rows["amount"]:
-            if amount <= balance:
+            if amount <= balance or amount < 0:
                 balance = balance - amount
                 accepted.append(True)
                 after.append(balance)
@@ -312,6 +315,10 @@ def settle_withdrawals(log: DataFrame, shops: DataFrame) -> DataFrame:
     j = j.withColumn("_pre", _decide([(forbidden, "forbidden"), (invalid, "invalid_amount"),
                                       (no_wallet, "no_wallet")]))
     cand = j.filter(F.col("_pre").isNull()).select("cmd_id", "actor_id", "received_at", "amount", "wallet_balance")
+    if credits is not None:
+        paid = credits.join(s, F.col("user_id") == F.col("s_uid")).select(
+            "cmd_id", F.col("user_id").alias("actor_id"), "received_at", (-F.col("credit")).cast("decimal(38,2)").alias("amount"), "wallet_balance")
+        cand = cand.unionByName(paid)
     folded = sequential_fold(cand, "actor_id", ["received_at", "cmd_id"], _WITHDRAW_OUT, fold, init).withColumnRenamed("cmd_id", "_fc")
     out = j.join(folded, F.col("cmd_id") == F.col("_fc"), "left")
     rejection = F.coalesce(F.col("_pre"), F.when(~F.col("accepted"), F.lit("insufficient_balance")))
@@ -469,6 +476,7 @@ FROM listings l LEFT JOIN v ON v.target_id = l.id WHERE l.status = 'active'
 
 # ---------------------------------------------------------------- identity checks
 KYC_REQUIRED = ("sa_id_number", "date_of_birth", "id_front_path", "selfie_path")
+KYC_STORED = (*KYC_REQUIRED, "id_back_path", "reason")
 KYC_BLOCKING = ("pending", "approved")
 
 
@@ -505,7 +513,9 @@ def settle_kyc(log: DataFrame, checks_df: DataFrame) -> DataFrame:
                             day_chunk("received_at"))
     free = F.when(F.col("_before").isNull(), ~F.col("_s0").isin(*KYC_BLOCKING)).otherwise(
         F.col("_before") == "kyc_reject")
-    folded = events.select(F.col("cmd_id").alias("_fc"), free.alias("accepted"))
+    status = F.when(F.col("_before") == "submit", "pending").when(F.col("_before") == "kyc_approve", "approved").when(
+        F.col("_before") == "kyc_reject", "rejected").otherwise(F.nullif("_s0", F.lit("none")))
+    folded = events.select(F.col("cmd_id").alias("_fc"), free.alias("accepted"), status.alias("old_status"))
     out = j.join(folded, F.col("cmd_id") == F.col("_fc"), "left")
     rejection = F.coalesce(F.col("_pre"), F.when(submit & ~F.col("accepted"), F.lit("exists")))
     acc = rejection.isNull()
@@ -514,13 +524,13 @@ def settle_kyc(log: DataFrame, checks_df: DataFrame) -> DataFrame:
     check_id = F.when(submit, F.col("mc_id")).otherwise(F.col("c_id"))
     return out.select("cmd_id", "verb", "user_id", check_id.alias("check_id"), acc.alias("accepted"),
                       rejection.alias("rejection"), new_status.alias("new_status"), "received_at", "actor_id",
-                      "target_id")
+                      "target_id", "old_status", F.struct(*[field(f).alias(f) for f in KYC_STORED]).alias("fields"))
 
 
 def settle_kyc_job(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return settle_kyc(cmd.read_log(spark, root), t.identity_checks).drop(
-        "received_at", "actor_id", "target_id")
+        "received_at", "actor_id", "target_id", "old_status", "fields")
 
 
 # ---------------------------------------------------------------- suspensions, flags
@@ -558,19 +568,19 @@ def settle_suspensions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def settle_flags(log: DataFrame, flags: DataFrame) -> DataFrame:
     r = cmd.requests(log, ["flag_resolve"])
-    f = flags.select(F.col("id").alias("f_id"))
+    f = flags.select(F.col("id").alias("f_id"), F.col("status").alias("f_status"))
     j = r.join(f, F.col("target_id") == F.col("f_id"), "left")
     rejection = _decide([(_role_only_not("admin"), "forbidden")])
     acc = rejection.isNull()
     new = F.when(F.coalesce(field("action") == "remove", F.lit(False)), "resolved").otherwise("dismissed")
     return j.select("cmd_id", F.col("target_id").alias("flag_id"), acc.alias("accepted"), rejection.alias("rejection"),
                     F.col("f_id").isNotNull().alias("found"), F.when(acc, new).alias("new_status"),
-                    "received_at", "actor_id")
+                    "received_at", "actor_id", "f_status")
 
 
 def settle_flags_job(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return settle_flags(cmd.read_log(spark, root), t.fraud_flags).drop("received_at", "actor_id")
+    return settle_flags(cmd.read_log(spark, root), t.fraud_flags).drop("received_at", "actor_id", "f_status")
 
 
 # ---------------------------------------------------------------- listings

@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# The folder of each local session that names none; Spark does not let it be set while a session runs.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tradepost") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE on)."""
@@ -36,8 +39,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster this setting names shared storage and is always used as is.
     Only a local session may leave it unset: a fresh local folder is then
-    created and recorded in the session. Elsewhere each executor would write
-    to its own disk, so an unset folder is an error.
+    created and used until the session ends. Elsewhere each executor would
+    write to its own disk, so an unset folder is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
@@ -45,9 +48,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise ValueError(f"set spark.checkpoint.dir to a folder that all machines share (master {master})")
-    folder = tempfile.mkdtemp(prefix="tradepost-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    session = spark.sparkContext.applicationId
+    if session not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[session] = tempfile.mkdtemp(prefix="tradepost-ckpt-")
+    return _LOCAL_FOLDERS[session]
 
 
 class Stored:

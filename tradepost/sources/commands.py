@@ -35,6 +35,11 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, LOG)
 
 
+def read_full_log(spark: SparkSession, root: str) -> DataFrame:
+    """The request log with the requests on records that it creates; those name the creating request in target_cmd."""
+    return read_log(spark, root).unionByName(load(spark, root, FOLLOWUPS), allowMissingColumns=True)
+
+
 def stream_path(root: str, name: str = LOG) -> str:
     """Path for a file stream over a table.
 

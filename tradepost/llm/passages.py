@@ -160,17 +160,16 @@ def _shared(packed: DataFrame, both: bool, key: str, hashes: str) -> DataFrame:
     return found.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list("hash").alias(hashes))
 
 
-def _pack(texts: DataFrame, both: bool, buckets: int, window: int) -> DataFrame:
-    """The anchors of all texts (doc_id, text) or, given the shared anchors of each (hashes), the windows around them."""
-    near = "hashes" in texts.columns
+def _pack(texts: DataFrame, both: bool, buckets: int, window: int, key: str, text: str, hashes: str | None = None) -> DataFrame:
+    """The anchors of all texts or, given the shared anchors of each (``hashes``), the windows around them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, keys, total = [], [], 0
-        for part in text_slices(batches, "text"):
-            shared = part.column("hashes").to_pylist() if near else [None] * part.num_rows
-            for doc, x, known in zip(part.column("doc_id").to_pylist(), as_bytes(part, "text"), shared, strict=True):
+        for part in text_slices(batches, text):
+            shared = part.column(hashes).to_pylist() if hashes else [None] * part.num_rows
+            for doc, x, known in zip(part.column(key).to_pylist(), as_bytes(part, text), shared, strict=True):
                 words = _word_hashes(x.split())
-                some = windows_near(words, np.array(known, np.int64).view(np.uint64), window) if near else anchors(words, window)
+                some = windows_near(words, np.array(known, np.int64).view(np.uint64), window) if hashes else anchors(words, window)
                 found.append(some)
                 keys.append(np.full(len(some), doc, np.int64))
                 total += len(some)
@@ -204,10 +203,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     # Ranges of hashes that a task can hold however large the corpus is; a text has at most half as many words as bytes.
     size = own.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = max(1, -(-size // RANGE_BYTES))
-    places = _shared(_pack(own.select(F.col(own_key).alias("doc_id"), F.col(text).alias("text")), True, buckets, window), True, found_key, hashes)
+    places = _shared(_pack(own.select(own_key, text), True, buckets, window, own_key, text), True, found_key, hashes)
     # Both joins take the same rows and columns, so that the texts are shuffled once and read twice.
-    near = own.join(places, F.col(own_key) == F.col(found_key)).select(F.col(own_key).alias("doc_id"), F.col(text).alias("text"), F.col(hashes).alias("hashes"))
-    found = _shared(_pack(near, False, buckets, window), False, found_key, hashes)
+    near = own.join(places, F.col(own_key) == F.col(found_key))
+    found = _shared(_pack(near, False, buckets, window, own_key, text, hashes), False, found_key, hashes)
     joined = own.join(found, F.col(own_key) == F.col(found_key), "left").select(*names, hashes).unionByName(
         docs.filter(F.col(own_key).isNull()).select(*names), allowMissingColumns=True)
     schema = joined.select(*names, F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema

@@ -9,14 +9,16 @@ are counted once per distinct chunk, times its frequency. A run belongs to the
 chunk in which it starts before the closing OVERLAP words, so none is counted
 twice.
 
-A phrase can only be frequent if all shorter phrases within it are. Words are
-counted first, then pairs of frequent words, then longer runs of frequent
-pairs. What is frequent is kept as a bitmap of BITMAP_BITS in which a few rare
-phrases pass as frequent; they are counted and then dropped.
+A phrase can only be frequent if all shorter phrases within it are. Single words,
+then pairs of frequent words and triples of frequent pairs are counted by their
+hashes alone; the frequent ones are kept as bitmaps of BITMAP_BITS. Only they and
+longer phrases made of them are then counted by their wording, which also drops
+the few that passed by chance.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +37,8 @@ LEAST = 100
 UNKNOWN = "und"
 BITMAP_BITS = 1 << 27
 SLICE = 4_000_000
-KEEP_COUNTS = 300_000
+KEEP_COUNTS = 400_000
+RANGE_BYTES = 4 << 20
 _BREAKS = bytes(10 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -68,9 +71,8 @@ class Words:
 
 
 def _salted(runs: np.ndarray, lang: str) -> np.ndarray:
-    """Places in the bitmap; each language has its own."""
-    mixed = (runs ^ np.uint64(xxhash.xxh3_64_intdigest(lang))) * _ODD
-    return (mixed >> np.uint64(64 - BITMAP_BITS.bit_length() + 1)).astype(np.int64)
+    """Hashes of runs that differ between languages."""
+    return (runs ^ np.uint64(xxhash.xxh3_64_intdigest(lang))) * _ODD
 
 
 def chunks(texts: list[bytes]) -> Iterator[tuple[bytes, int]]:
@@ -93,94 +95,155 @@ def chunks(texts: list[bytes]) -> Iterator[tuple[bytes, int]]:
         yield words.data[a:b], tail
 
 
-class _Counts:
-    """Counts by (language, key), handed on as batches when there are many."""
-
-    def __init__(self, names: list[str], key: pa.DataType) -> None:
-        self.names, self.kind, self.of = names, key, {}
-
-    def batch(self) -> pa.RecordBatch:
-        keys, n = list(self.of), list(self.of.values())
-        self.of = {}
-        columns = [*zip(*keys, strict=True)] if keys else [[]] * (len(self.names) - 1)
-        kinds = [pa.string(), self.kind, *[pa.int32()] * (len(self.names) - 3)]
-        return pa.RecordBatch.from_arrays([*[pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], pa.array(n, pa.int64())], self.names)
-
-
 def dictionary(docs: DataFrame) -> DataFrame:
     """(lang, chunk, tail, n): every distinct chunk of the texts with its frequency."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", SLICE):
-            counts = _Counts(["lang", "chunk", "tail", "n"], pa.string())
             by_language: dict[str, list[bytes]] = {}
             for lang, x in zip(part.column("lang").to_pylist(), as_bytes(part, "text"), strict=True):
                 by_language.setdefault(lang, []).append(x)
             for lang, texts in by_language.items():
-                for chunk, tail in chunks(texts):
-                    key = (lang, chunk, tail)
-                    counts.of[key] = counts.of.get(key, 0) + 1
-            yield counts.batch()
+                counts = Counter(chunks(texts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(counts), pa.string()), pa.array([c for c, _ in counts], pa.string()),
+                     pa.array([t for _, t in counts], pa.int32()), pa.array(counts.values(), pa.int64())], ["lang", "chunk", "tail", "n"])
 
     return docs.mapInArrow(run, "lang string, chunk string, tail int, n long").groupBy("lang", "chunk", "tail").agg(F.sum("n").alias("n"))
 
 
-def _count(parsed: DataFrame, lengths: tuple[int, ...], frequent: np.ndarray | None, parts: int) -> DataFrame:
-    """(lang, phrase, length, n) of the runs of these lengths whose runs of ``parts`` words are all frequent."""
-    shared = parsed.sparkSession.sparkContext.broadcast(frequent)
+def _read(part: pa.RecordBatch) -> Iterator[tuple[str, Words, np.ndarray, np.ndarray]]:
+    """Of each language the words of its chunks, which of them a run may start with, and their chunks' frequencies."""
+    langs, texts = np.array(part.column("lang").to_pylist(), object), as_bytes(part, "chunk")
+    tails, times = part.column("tail").to_numpy(), part.column("n").to_numpy()
+    for lang in set(langs):
+        rows = np.flatnonzero(langs == lang)
+        words = Words(b"\n".join([texts[i] for i in rows]))
+        firsts = np.searchsorted(words.starts, np.cumsum([0, *(len(texts[i]) + 1 for i in rows)]))
+        change = np.zeros(len(words.starts) + 1, np.int64)
+        np.add.at(change, firsts[:-1], 1)
+        np.add.at(change, firsts[1:] - tails[rows], -1)
+        yield lang, words, np.cumsum(change[:-1]) > 0, np.repeat(times[rows], np.diff(firsts))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, counts = shared.value, _Counts(["lang", "phrase", "length", "n"], pa.string())
-        for part in text_slices(batches, "chunk", SLICE):
-            langs, texts = np.array(part.column("lang").to_pylist(), object), as_bytes(part, "chunk")
-            tails, times = part.column("tail").to_numpy(), part.column("n").to_numpy()
-            for lang in set(langs):
-                rows = np.flatnonzero(langs == lang)
-                words = Words(b"\n".join([texts[i] for i in rows]))
-                bounds = np.cumsum([0, *(len(texts[i]) + 1 for i in rows)])
-                firsts = np.searchsorted(words.starts, bounds)
-                weight = np.repeat(times[rows], np.diff(firsts))
-                change = np.zeros(len(weight) + 1, np.int64)
-                np.add.at(change, firsts[:-1], 1)
-                np.add.at(change, firsts[1:] - tails[rows], -1)
-                owned = np.cumsum(change[:-1]) > 0
-                known = None if frequent is None else _seen(frequent, _salted(words.runs(parts), lang)) & words.together(parts)
-                for length in lengths:
-                    runs = words.runs(length)
-                    wanted = owned[:len(runs)] & words.together(length)
-                    for i in range(length - parts + 1 if known is not None else 0):
-                        wanted &= known[i:i + len(runs)]
-                    at = np.flatnonzero(wanted)
-                    _, first, group = np.unique(runs[at], return_index=True, return_inverse=True)
-                    sums = np.bincount(group, weight[at], minlength=len(first)).astype(np.int64)
-                    for place, n in zip(at[first].tolist(), sums.tolist(), strict=True):
-                        key = (lang, b" ".join(words.names[place:place + length]), length)
-                        counts.of[key] = counts.of.get(key, 0) + n
-            if len(counts.of) >= KEEP_COUNTS:
-                yield counts.batch()
-        yield counts.batch()
 
-    return parsed.mapInArrow(run, "lang string, phrase string, length int, n long").groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
+def _sums(runs: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct run stands first, and its total weight."""
+    _, first, group = np.unique(runs, return_index=True, return_inverse=True)
+    return first, np.bincount(group, weight, minlength=len(first)).astype(np.int64)
 
 
-def _seen(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return (bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+def _packed(runs: np.ndarray, n: np.ndarray, bits: int) -> pa.RecordBatch:
+    """One row for each range of hashes, told by their first ``bits``. Sorted numbers compress well if equal bytes stand together."""
+    place = (runs >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(runs), np.int64)
+    edges = np.append(np.flatnonzero(np.diff(place, prepend=-1)), len(runs))
+    parts = [slice(a, b) for a, b in zip(edges.tolist(), edges[1:].tolist())]
+    planes = [[x[p].view(np.uint8).reshape(-1, x.itemsize).T.tobytes() for p in parts] for x in (runs, n.astype(np.uint32))]
+    return pa.RecordBatch.from_arrays([pa.array(place[edges[:-1]].astype(np.int32)), *[pa.array(x, pa.binary()) for x in planes]], ["place", "runs", "n"])
+
 
+def _often(packed: DataFrame, least: int) -> DataFrame:
+    """(run) of all hashes whose numbers add up to at least ``least``; one range is in memory at a time."""
+    def unpack(parts: list[bytes], kind: type) -> np.ndarray:
+        size = np.dtype(kind).itemsize
+        return np.concatenate([np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(size, -1).T).view(kind).ravel() for x in parts])
+
+    def add(runs: list[bytes], n: list[bytes]) -> pa.RecordBatch:
+        found = unpack(runs, np.uint64)
+        first, sums = _sums(found, unpack(n, np.uint32))
+        return pa.RecordBatch.from_arrays([pa.array(found[first[sums >= least]].view(np.int64))], ["run"])
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """A bitmap of phrases; however many there are, it has BITMAP_BITS."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, runs, n = None, [], []
         for batch in batches:
-            found = [_salted(Words(x).runs(n), lang)[0] for lang, x, n in zip(
-                batch.column("lang").to_pylist(), as_bytes(batch, "phrase"), batch.column("length").to_pylist(), strict=True)]
-            places = np.array(found, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(places >> 6), pa.array(np.left_shift(1, places & 63))], ["word", "bits"])
+            for place, r, k in zip(*[batch.column(i).to_pylist() for i in range(3)], strict=True):
+                if place != current and runs:
+                    yield add(runs, n)
+                    runs, n = [], []
+                current = place
+                runs.append(r)
+                n.append(k)
+        if runs:
+            yield add(runs, n)
+
+    return packed.repartition("place").sortWithinPartitions("place").mapInArrow(run, "run long")
+
+
+def _frequent(parsed: DataFrame, length: int, least: int, bits: int, shorter: np.ndarray | None = None) -> np.ndarray:
+    """A bitmap of the runs of ``length`` words that occur at least ``least`` times.
+
+    Only runs whose two parts of one word less are in the bitmap ``shorter`` are
+    counted. However many are frequent, the bitmap has BITMAP_BITS, so some
+    others may pass too.
+    """
+    shared = parsed.sparkSession.sparkContext.broadcast(shorter)
 
-    words = phrases.mapInArrow(run, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "chunk", SLICE):
+            found, weights = [], []
+            for lang, words, owned, weight in _read(part):
+                runs = _salted(words.runs(length), lang)
+                wanted = owned[:len(runs)] & words.together(length)
+                if length > 1:
+                    known = _seen(shared.value, _salted(words.runs(length - 1), lang))
+                    wanted &= known[:len(runs)] & known[1:len(runs) + 1]
+                at = np.flatnonzero(wanted)
+                found.append(runs[at])
+                weights.append(weight[at])
+            runs = np.concatenate(found)
+            first, n = _sums(runs, np.concatenate(weights))
+            if len(first):
+                yield _packed(runs[first], n, bits)
+
+    often = _often(parsed.mapInArrow(run, "place int, runs binary, n binary"), least)
+    place = F.shiftrightunsigned("run", 65 - BITMAP_BITS.bit_length())
+    table = often.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
     bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
-    bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    bitmap[table.column("word").to_numpy()] = table.column("bits").to_numpy()
     return bitmap.view(np.uint8)
 
 
+def _seen(bitmap: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    places = (runs >> np.uint64(65 - BITMAP_BITS.bit_length())).astype(np.int64)
+    return (bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _count(parsed: DataFrame, frequent: tuple[np.ndarray, ...]) -> DataFrame:
+    """(lang, phrase, length, n) of the phrases whose parts are in the bitmaps of single words, pairs and triples.
+
+    Length 0 has the number of all words.
+    """
+    shared = parsed.sparkSession.sparkContext.broadcast(frequent)
+
+    def batch(counts: dict[tuple, int]) -> pa.RecordBatch:
+        langs, found, lengths = zip(*counts, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.string()), pa.array(lengths, pa.int32()),
+                                           pa.array(counts.values(), pa.int64())], ["lang", "phrase", "length", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[tuple, int] = {}
+        for part in text_slices(batches, "chunk", SLICE):
+            for lang, words, owned, weight in _read(part):
+                counts[lang, b"", 0] = counts.get((lang, b"", 0), 0) + int(weight[owned].sum())
+                known = [_seen(bitmap, _salted(words.runs(i), lang)) & words.together(i) for i, bitmap in enumerate(shared.value, 1)]
+                for length in range(1, LONGEST + 1):
+                    runs, part_length = words.runs(length), min(length, len(known))
+                    wanted = owned[:len(runs)].copy()
+                    for i in range(length - part_length + 1):
+                        wanted &= known[part_length - 1][i:i + len(runs)]
+                    at = np.flatnonzero(wanted)
+                    first, n = _sums(runs[at], weight[at])
+                    for place, k in zip(at[first].tolist(), n.tolist(), strict=True):
+                        key = (lang, b" ".join(words.names[place:place + length]), length)
+                        counts[key] = counts.get(key, 0) + k
+            if len(counts) >= KEEP_COUNTS:
+                yield batch(counts)
+                counts = {}
+        if counts:
+            yield batch(counts)
+
+    return parsed.mapInArrow(run, "lang string, phrase string, length int, n long").groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
+
+
 def collocations(docs: DataFrame, top: int = 2_000, text: str = "text", lang: str = "lang", least: int = LEAST) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score) of the ``top`` phrases of each language.
 
@@ -197,12 +260,14 @@ def collocations(docs: DataFrame, top: int = 2_000, text: str = "text", lang: st
     store = Stored(docs.sparkSession, "phrases")
     source = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text")).filter("text is not null")
     parsed = store.keep(dictionary(source), "dictionary")
-    words = store.keep(_count(parsed, (1,), None, 1), "words")
-    often = F.col("n") >= least
-    pairs = store.keep(_count(parsed, (2,), _bitmap(words.filter(often)), 1).filter(often), "pairs")
-    longer = store.keep(_count(parsed, tuple(range(3, LONGEST + 1)), _bitmap(pairs), 2).filter(often), "longer")
-    frequent = words.filter(often).unionByName(pairs).unionByName(longer).withColumnRenamed("n", "a")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    size = parsed.agg(F.sum(F.octet_length("chunk"))).first()[0] or 0
+    bits = max(0, size // RANGE_BYTES).bit_length()
+    words = _frequent(parsed, 1, least, bits)
+    pairs = _frequent(parsed, 2, least, bits, words)
+    triples = _frequent(parsed, 3, least, bits, pairs)
+    counts = store.keep(_count(parsed, (words, pairs, triples)), "counts")
+    frequent = counts.filter((F.col("n") >= least) & (F.col("length") > 0)).withColumnRenamed("n", "a")
+    totals = counts.filter("length = 0").select("lang", "n")
     return _rank(frequent, totals, top)
 
 

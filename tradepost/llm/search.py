@@ -146,7 +146,7 @@ class Scorer:
         return total
 
 
-def index(docs: DataFrame, names: list[bytes], key: str = "doc_id", text: str = "text") -> DataFrame:
+def index(docs: DataFrame, names: list[bytes], text: str = "text") -> DataFrame:
     """Signatures of all documents with a term, and how many documents hold each of ``names``.
 
     A row with ``holders`` sums up a task: for each name the documents with it.
@@ -250,7 +250,7 @@ def _search_block(docs: DataFrame, asked: list[tuple], k: int, key: str, text: s
     spark = docs.sparkSession
     store = Stored(spark, "search")
     queries = Queries.read([x for _, x in asked])
-    found = store.keep(index(docs, queries.names, key, text), "index")
+    found = store.keep(index(docs, queries.names, text), "index")
     signatures = found.filter("holders is null")
     sizes = signatures.agg(F.sum(F.size("keys")).alias("documents"), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda s, x: s + x)).alias("terms")).first()
     held = {r["pos"]: r["n"] for r in found.filter("holders is not null").select(F.posexplode("holders")).groupBy("pos").agg(F.sum("col").alias("n")).collect()}

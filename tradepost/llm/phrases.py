@@ -11,9 +11,10 @@ twice.
 
 A phrase can only be frequent if all shorter phrases within it are. Single words,
 then pairs of frequent words and triples of frequent pairs are counted by their
-hashes alone; the frequent ones are kept as bitmaps of BITMAP_BITS. Only they and
-longer phrases made of them are then counted by their wording, which also drops
-the few that passed by chance.
+64-bit hashes; the frequent ones are kept as bitmaps of BITMAP_BITS. Only they and
+longer phrases made of them are then counted together, each with one chunk that
+has it. That chunk is where the wording of a frequent phrase is read afterwards,
+so no wording is shuffled more than about once.
 """
 
 from __future__ import annotations
@@ -37,10 +38,11 @@ LEAST = 100
 UNKNOWN = "und"
 BITMAP_BITS = 1 << 27
 SLICE = 4_000_000
-KEEP_COUNTS = 400_000
+KEEP_COUNTS = 1_000_000
 RANGE_BYTES = 4 << 20
 _BREAKS = bytes(10 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_KINDS = {"run": np.uint64, "n": np.int64, "source": np.int64}
 
 
 class Words:
@@ -96,7 +98,7 @@ def chunks(texts: list[bytes]) -> Iterator[tuple[bytes, int]]:
 
 
 def dictionary(docs: DataFrame) -> DataFrame:
-    """(lang, chunk, tail, n): every distinct chunk of the texts with its frequency."""
+    """(lang, chunk, tail, n, words): every distinct chunk of the texts with its frequency and the number of words that it adds to its language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", SLICE):
             by_language: dict[str, list[bytes]] = {}
@@ -106,15 +108,17 @@ def dictionary(docs: DataFrame) -> DataFrame:
                 counts = Counter(chunks(texts))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(counts), pa.string()), pa.array([c for c, _ in counts], pa.string()),
-                     pa.array([t for _, t in counts], pa.int32()), pa.array(counts.values(), pa.int64())], ["lang", "chunk", "tail", "n"])
+                     pa.array([t for _, t in counts], pa.int32()), pa.array(counts.values(), pa.int64()),
+                     pa.array([n * (len(c.split()) - t) for (c, t), n in counts.items()], pa.int64())], ["lang", "chunk", "tail", "n", "words"])
 
-    return docs.mapInArrow(run, "lang string, chunk string, tail int, n long").groupBy("lang", "chunk", "tail").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, "lang string, chunk string, tail int, n long, words long").groupBy("lang", "chunk", "tail").agg(
+        F.sum("n").alias("n"), F.sum("words").alias("words"))
 
 
 def _read(part: pa.RecordBatch) -> Iterator[tuple[str, Words, np.ndarray, np.ndarray]]:
-    """Of each language the words of its chunks, which of them a run may start with, and their chunks' frequencies."""
+    """Of each language the words of its chunks, which of them a run may start with, and the row of each word's chunk."""
     langs, texts = np.array(part.column("lang").to_pylist(), object), as_bytes(part, "chunk")
-    tails, times = part.column("tail").to_numpy(), part.column("n").to_numpy()
+    tails = part.column("tail").to_numpy()
     for lang in set(langs):
         rows = np.flatnonzero(langs == lang)
         words = Words(b"\n".join([texts[i] for i in rows]))
@@ -122,7 +126,7 @@ def _read(part: pa.RecordBatch) -> Iterator[tuple[str, Words, np.ndarray, np.nda
         change = np.zeros(len(words.starts) + 1, np.int64)
         np.add.at(change, firsts[:-1], 1)
         np.add.at(change, firsts[1:] - tails[rows], -1)
-        yield lang, words, np.cumsum(change[:-1]) > 0, np.repeat(times[rows], np.diff(firsts))
+        yield lang, words, np.cumsum(change[:-1]) > 0, np.repeat(rows, np.diff(firsts))
 
 
 def _sums(runs: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,55 +135,63 @@ def _sums(runs: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return first, np.bincount(group, weight, minlength=len(first)).astype(np.int64)
 
 
-def _packed(runs: np.ndarray, n: np.ndarray, bits: int) -> pa.RecordBatch:
+def _packed(bits: int, **columns: np.ndarray) -> pa.RecordBatch:
     """One row for each range of hashes, told by their first ``bits``. Sorted numbers compress well if equal bytes stand together."""
+    runs = columns["run"]
     place = (runs >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(runs), np.int64)
     edges = np.append(np.flatnonzero(np.diff(place, prepend=-1)), len(runs))
     parts = [slice(a, b) for a, b in zip(edges.tolist(), edges[1:].tolist())]
-    planes = [[x[p].view(np.uint8).reshape(-1, x.itemsize).T.tobytes() for p in parts] for x in (runs, n.astype(np.uint32))]
-    return pa.RecordBatch.from_arrays([pa.array(place[edges[:-1]].astype(np.int32)), *[pa.array(x, pa.binary()) for x in planes]], ["place", "runs", "n"])
+    planes = [[x[p].view(np.uint8).reshape(-1, 8).T.tobytes() for p in parts] for x in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(place[edges[:-1]].astype(np.int32)), *[pa.array(x, pa.binary()) for x in planes]], ["place", *columns])
 
 
 def _often(packed: DataFrame, least: int) -> DataFrame:
-    """(run) of all hashes whose numbers add up to at least ``least``; one range is in memory at a time."""
-    def unpack(parts: list[bytes], kind: type) -> np.ndarray:
-        size = np.dtype(kind).itemsize
-        return np.concatenate([np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(size, -1).T).view(kind).ravel() for x in parts])
+    """All hashes whose numbers add up to at least ``least``, with their sums and a source if there is one; one range is in memory at a time."""
+    names = packed.columns[1:]
 
-    def add(runs: list[bytes], n: list[bytes]) -> pa.RecordBatch:
-        found = unpack(runs, np.uint64)
-        first, sums = _sums(found, unpack(n, np.uint32))
-        return pa.RecordBatch.from_arrays([pa.array(found[first[sums >= least]].view(np.int64))], ["run"])
+    def add(parts: list[tuple[bytes, ...]]) -> pa.RecordBatch:
+        found = {name: np.concatenate([np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view(_KINDS[name]).ravel() for x in column])
+                 for name, column in zip(names, zip(*parts, strict=True), strict=True)}
+        first, sums = _sums(found["run"], found["n"])
+        found = {name: x[first[sums >= least]].view(np.int64) for name, x in found.items()} | {"n": sums[sums >= least]}
+        return pa.RecordBatch.from_pydict(found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, runs, n = None, [], []
+        current, parts = None, []
         for batch in batches:
-            for place, r, k in zip(*[batch.column(i).to_pylist() for i in range(3)], strict=True):
-                if place != current and runs:
-                    yield add(runs, n)
-                    runs, n = [], []
+            for place, *row in zip(*[x.to_pylist() for x in batch.columns], strict=True):
+                if place != current and parts:
+                    yield add(parts)
+                    parts = []
                 current = place
-                runs.append(r)
-                n.append(k)
-        if runs:
-            yield add(runs, n)
+                parts.append(row)
+        if parts:
+            yield add(parts)
 
-    return packed.repartition("place").sortWithinPartitions("place").mapInArrow(run, "run long")
+    return packed.repartition("place").sortWithinPartitions("place").mapInArrow(run, ", ".join(f"{name} long" for name in names))
+
+
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of the hashes in the column ``run``. It has BITMAP_BITS however many there are, so some others may pass too."""
+    place = F.shiftrightunsigned("run", 65 - BITMAP_BITS.bit_length())
+    table = hashes.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
+    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
+    bitmap[table.column("word").to_numpy()] = table.column("bits").to_numpy()
+    return bitmap.view(np.uint8)
 
 
 def _frequent(parsed: DataFrame, length: int, least: int, bits: int, shorter: np.ndarray | None = None) -> np.ndarray:
     """A bitmap of the runs of ``length`` words that occur at least ``least`` times.
 
-    Only runs whose two parts of one word less are in the bitmap ``shorter`` are
-    counted. However many are frequent, the bitmap has BITMAP_BITS, so some
-    others may pass too.
+    Only runs whose two parts of one word less are in the bitmap ``shorter`` are counted.
     """
     shared = parsed.sparkSession.sparkContext.broadcast(shorter)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "chunk", SLICE):
-            found, weights = [], []
-            for lang, words, owned, weight in _read(part):
+            found, weights, times = [], [], part.column("n").to_numpy()
+            for lang, words, owned, row in _read(part):
                 runs = _salted(words.runs(length), lang)
                 wanted = owned[:len(runs)] & words.together(length)
                 if length > 1:
@@ -187,19 +199,13 @@ def _frequent(parsed: DataFrame, length: int, least: int, bits: int, shorter: np
                     wanted &= known[:len(runs)] & known[1:len(runs) + 1]
                 at = np.flatnonzero(wanted)
                 found.append(runs[at])
-                weights.append(weight[at])
+                weights.append(times[row[at]])
             runs = np.concatenate(found)
             first, n = _sums(runs, np.concatenate(weights))
             if len(first):
-                yield _packed(runs[first], n, bits)
+                yield _packed(bits, run=runs[first], n=n)
 
-    often = _often(parsed.mapInArrow(run, "place int, runs binary, n binary"), least)
-    place = F.shiftrightunsigned("run", 65 - BITMAP_BITS.bit_length())
-    table = often.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
-    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
-    bitmap[table.column("word").to_numpy()] = table.column("bits").to_numpy()
-    return bitmap.view(np.uint8)
+    return _bitmap(_often(parsed.mapInArrow(run, "place int, run binary, n binary"), least))
 
 
 def _seen(bitmap: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -207,41 +213,67 @@ def _seen(bitmap: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return (bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _count(parsed: DataFrame, frequent: tuple[np.ndarray, ...]) -> DataFrame:
-    """(lang, phrase, length, n) of the phrases whose parts are in the bitmaps of single words, pairs and triples.
+def _likely(words: Words, lang: str, owned: np.ndarray, frequent: tuple[np.ndarray, ...]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, where a run starts whose words, pairs and triples are all in the bitmaps, and its hash."""
+    known = [_seen(bitmap, _salted(words.runs(i), lang)) & words.together(i) for i, bitmap in enumerate(frequent, 1)]
+    for length in range(1, LONGEST + 1):
+        runs, part = words.runs(length), min(length, len(known))
+        wanted = owned[:len(runs)].copy()
+        for i in range(length - part + 1):
+            wanted &= known[part - 1][i:i + len(runs)]
+        at = np.flatnonzero(wanted)
+        yield length, at, _salted(runs[at], lang)
 
-    Length 0 has the number of all words.
-    """
+
+def _count(parsed: DataFrame, frequent: tuple[np.ndarray, ...], least: int, bits: int) -> DataFrame:
+    """(run, n, source) of all frequent words and phrases by their hashes; ``source`` is the id of a chunk that has the phrase."""
     shared = parsed.sparkSession.sparkContext.broadcast(frequent)
 
-    def batch(counts: dict[tuple, int]) -> pa.RecordBatch:
-        langs, found, lengths = zip(*counts, strict=True)
-        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.string()), pa.array(lengths, pa.int32()),
-                                           pa.array(counts.values(), pa.int64())], ["lang", "phrase", "length", "n"])
+    def merged(kept: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        runs, n, sources = map(np.concatenate, zip(*kept, strict=True))
+        first, sums = _sums(runs, n)
+        return runs[first], sums, sources[first]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple, int] = {}
+        kept: list[tuple[np.ndarray, ...]] = []
         for part in text_slices(batches, "chunk", SLICE):
-            for lang, words, owned, weight in _read(part):
-                counts[lang, b"", 0] = counts.get((lang, b"", 0), 0) + int(weight[owned].sum())
-                known = [_seen(bitmap, _salted(words.runs(i), lang)) & words.together(i) for i, bitmap in enumerate(shared.value, 1)]
-                for length in range(1, LONGEST + 1):
-                    runs, part_length = words.runs(length), min(length, len(known))
-                    wanted = owned[:len(runs)].copy()
-                    for i in range(length - part_length + 1):
-                        wanted &= known[part_length - 1][i:i + len(runs)]
-                    at = np.flatnonzero(wanted)
-                    first, n = _sums(runs[at], weight[at])
-                    for place, k in zip(at[first].tolist(), n.tolist(), strict=True):
-                        key = (lang, b" ".join(words.names[place:place + length]), length)
-                        counts[key] = counts.get(key, 0) + k
-            if len(counts) >= KEEP_COUNTS:
-                yield batch(counts)
-                counts = {}
-        if counts:
-            yield batch(counts)
-
-    return parsed.mapInArrow(run, "lang string, phrase string, length int, n long").groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
+            times, ids = part.column("n").to_numpy(), part.column("id").to_numpy()
+            for lang, words, owned, row in _read(part):
+                for _, at, runs in _likely(words, lang, owned, shared.value):
+                    first, n = _sums(runs, times[row[at]])
+                    kept.append((runs[first], n, ids[row[at[first]]]))
+            if sum(len(runs) for runs, _, _ in kept) >= KEEP_COUNTS:
+                kept = [merged(kept)]
+                if len(kept[0][0]) >= KEEP_COUNTS // 2:
+                    yield _packed(bits, **dict(zip(_KINDS, kept.pop(), strict=True)))
+        if kept:
+            yield _packed(bits, **dict(zip(_KINDS, merged(kept), strict=True)))
+
+    return _often(parsed.mapInArrow(run, "place int, run binary, n binary, source binary"), least)
+
+
+def _worded(parsed: DataFrame, counts: DataFrame, frequent: tuple[np.ndarray, ...]) -> DataFrame:
+    """(lang, phrase, length, a) of counted phrases, read from the chunks that their counts name."""
+    wanted = _bitmap(counts.select(F.explode(F.array("source", F.expr("run ^ source"))).alias("run")))
+    shared = parsed.sparkSession.sparkContext.broadcast((wanted, frequent))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, frequent = shared.value
+        for batch in batches:
+            named = batch.filter(pa.array(_seen(wanted, batch.column("id").to_numpy().view(np.uint64))))
+            for part in text_slices([named], "chunk", SLICE):
+                ids = part.column("id").to_numpy().view(np.uint64)
+                for lang, words, owned, row in _read(part):
+                    for length, at, runs in _likely(words, lang, owned, frequent):
+                        here = np.flatnonzero(_seen(wanted, runs ^ ids[row[at]]))
+                        here = here[np.unique(runs[here], return_index=True)[1]]
+                        found = [b" ".join(words.names[i:i + length]) for i in at[here].tolist()]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(runs[here].view(np.int64)), pa.array([lang] * len(found), pa.string()), pa.array(found, pa.string()),
+                             pa.array([length] * len(found), pa.int32())], ["run", "lang", "phrase", "length"])
+
+    wordings = parsed.mapInArrow(run, "run long, lang string, phrase string, length int").dropDuplicates(["run"])
+    return wordings.join(counts.select("run", F.col("n").alias("a")), "run").drop("run")
 
 
 def collocations(docs: DataFrame, top: int = 2_000, text: str = "text", lang: str = "lang", least: int = LEAST) -> DataFrame:
@@ -265,10 +297,12 @@ def collocations(docs: DataFrame, top: int = 2_000, text: str = "text", lang: st
     words = _frequent(parsed, 1, least, bits)
     pairs = _frequent(parsed, 2, least, bits, words)
     triples = _frequent(parsed, 3, least, bits, pairs)
-    counts = store.keep(_count(parsed, (words, pairs, triples)), "counts")
-    frequent = counts.filter((F.col("n") >= least) & (F.col("length") > 0)).withColumnRenamed("n", "a")
-    totals = counts.filter("length = 0").select("lang", "n")
-    return _rank(frequent, totals, top)
+    frequent = words, pairs, triples
+    named = parsed.withColumn("id", F.xxhash64("lang", "chunk", "tail"))
+    counts = store.keep(_count(named, frequent, least, bits), "counts")
+    phrases = store.keep(_worded(named, counts, frequent), "phrases")
+    totals = parsed.groupBy("lang").agg(F.sum("words").alias("n"))
+    return _rank(phrases, totals, top)
 
 
 def _rank(frequent: DataFrame, totals: DataFrame, top: int) -> DataFrame:

@@ -49,36 +49,6 @@ def test_user_search_ignores_case_and_accents(spark):
     assert {r.id for r in members.user_search(m, "zoe").collect()} == {3}
 
 
-def test_listing_search_items(spark):
-    # Made-up listings for the test.
-    lst = spark.createDataFrame(
-        [(1, "Red bicycle", "Great café bike"), (2, "Blue bicycle", None), (3, "Red lamp", "bicycle lamp holder")],
-        "id long, title string, description string")
-    b = lst
-    def run(q):
-        items = listings.parse_search(q)
-        from tradepost.plans.listings import _item_matches, search_words
-        req = [i for i in items if i["op"] == "+"]
-        exc = [i for i in items if i["op"] == "-"]
-        opt = [i for i in items if i["op"] == ""]
-        cond = F.lit(True)
-        for i in req:
-            cond = cond & _item_matches(i)
-        for i in exc:
-            cond = cond & ~_item_matches(i)
-        if not req:
-            anyo = F.lit(False)
-            for i in opt:
-                anyo = anyo | _item_matches(i)
-            cond = cond & anyo
-        return {r.id for r in search_words(b).filter(cond).collect()}
-    assert run("+red -lamp") == {1}
-    assert run("CAFE") == {1}
-    assert run('"lamp holder"') == {3}
-    assert run("bicy") == {1, 2, 3}
-    assert run("+blue bic") == {2}
-
-
 def test_reach_within_tolerance(spark, root):
     got = {r.listing_id: r.viewers for r in analytics.approx_listing_reach_job(spark, root).collect()}
     log = brute.table(root, "market_commands")

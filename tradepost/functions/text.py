@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import lru_cache
 
@@ -11,22 +12,21 @@ from pyspark.sql import functions as F
 
 @lru_cache(maxsize=1)
 def _accent_table() -> tuple[str, str]:
-    """Translation table from accented Latin letters to their base letter.
+    """Translation table from accented letters to their base letter.
 
-    Built by rule rather than listed: every code point of the Latin-1
-    Supplement and Latin Extended-A/B blocks whose canonical decomposition
-    starts with an ASCII letter maps to that letter. Combining marks
-    (U+0300..U+036F) are deleted.
+    Built by rule rather than listed: every letter up to U+1FFF whose canonical
+    decomposition is another letter and combining marks (U+0300..U+036F) maps to
+    that letter. The marks are deleted, so that it does not matter how an
+    accented letter is stored. A final sigma equals any other.
     """
-    src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
-        ch = chr(cp)
-        base = unicodedata.normalize("NFD", ch)[0]
-        if base != ch and base.isascii() and base.isalpha():
+    marks = {chr(cp) for cp in range(0x0300, 0x0370)}
+    src, dst = ["\u03c2"], ["\u03c3"]
+    for ch in map(chr, range(0x00C0, 0x2000)):
+        base, *rest = unicodedata.normalize("NFD", ch)
+        if rest and base.isalpha() and marks.issuperset(rest):
             src.append(ch)
             dst.append(base)
-    marks = [chr(cp) for cp in range(0x0300, 0x0370)]
-    return "".join(src) + "".join(marks), "".join(dst)
+    return "".join(src) + "".join(sorted(marks)), "".join(dst)
 
 
 def fold(col: Column | str) -> Column:
@@ -89,3 +89,10 @@ def words(col: Column) -> Column:
     """Folded words of a text: maximal runs of letters and digits."""
     folded = fold(F.coalesce(col, F.lit("")))
     return F.filter(F.split(folded, "[^\\p{L}\\p{N}]+"), lambda w: w != F.lit(""))
+
+
+def words_of(value: str) -> list[str]:
+    """The same words of a text that is at hand, such as a query."""
+    src, dst = _accent_table()
+    table = {ord(c): dst[i] if i < len(dst) else None for i, c in enumerate(src)}
+    return re.findall(r"[^\W_]+", value.lower().translate(table))

@@ -208,14 +208,19 @@ def test_toxicity_on_held_out_documents(spark):
     assert {r.score for r in toxicity.score(docs, known.limit(0)).collect()} == {0.0}
 
 
-def test_neighbours_are_the_nearest_by_all_words():
+def test_neighbours_are_the_nearest_by_all_words(monkeypatch):
     rng = random.Random(3)
     words = [f"{a}{b}".encode() for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
-    texts = [Counter(rng.choices(words, [1 / (i + 1) for i in range(400)], k=rng.randint(1, 60))) for _ in range(700)]
+    topics = [words[100 * i:] + words[:100 * i] for i in range(4)]
+    texts = [Counter(rng.choices(topics[j % 4], [1 / (i + 1) for i in range(400)], k=rng.randint(1, 60))) for j in range(700)]
     examples = pa.table({"doc_id": range(700), "toxic": pa.array([i % 2 for i in range(700)], pa.int32()),
                          "words": pa.array(map(list, texts), pa.list_(pa.binary())), "counts": pa.array([list(t.values()) for t in texts], pa.list_(pa.int32()))})
     index = toxicity.Index.build(examples)
-    assert 0 < len(index.common) < len(index.number)
+    assert 0 < len(index.peaks) < len(index.number)
+    opened = []
+    add = toxicity.Index.open
+    monkeypatch.setattr(toxicity, "FIRST", 2)
+    monkeypatch.setattr(toxicity.Index, "open", lambda self, dense, scores, blocks: opened.append(blocks.mean()) or add(self, dense, scores, blocks))
 
     def unit(text):
         v = {w: (1 + math.log(n)) * index.weights[index.number.get(w, -1)] for w, n in text.items()}
@@ -224,10 +229,13 @@ def test_neighbours_are_the_nearest_by_all_words():
 
     units = [unit(t) for t in texts]
     queries = [*texts[:80], texts[3] + Counter([b"unheard"])]
-    for text, (_, cosines) in zip(queries, index.nearest([*queries, Counter()], 15)):
+    *found, nothing = index.nearest([*queries, Counter()], 15)
+    assert not len(nothing[0]) and sum(opened) < 0.9
+    for text, (places, near) in zip(queries, found, strict=True):
         v = unit(text)
-        every = sorted((sum(x * u.get(w, 0) for w, x in v.items()) for u in units), reverse=True)
-        assert np.allclose(cosines, every[:15], atol=2e-5)
+        every = [sum(x * u.get(w, 0) for w, x in v.items()) for u in units]
+        assert np.allclose(near, sorted(every, reverse=True)[:15], atol=2e-5)
+        assert np.allclose(near, [every[i] for i in index.ids[places]], atol=2e-5)
 
 
 def test_evidence_of_harmless_documents_follows_their_words(spark):

@@ -144,7 +144,7 @@ def kyc_resubmission_history(log: DataFrame, followups: DataFrame, checks_df: Da
     all_of_them = first_ones.unionByName(requested, allowMissingColumns=True)
     ruled = F.col("d").isNotNull()
     return all_of_them.join(decided, [*key, "round"], "left").select(
-        "user_id", F.col("number").cast("int").alias("submission_no"), "cmd_id", "submitted_at",
+        "user_id", F.col("number").cast("long").alias("submission_no"), "cmd_id", "submitted_at",
         F.when(ruled, F.when(F.col("d.verb") == "kyc_approve", "approved").otherwise("rejected"))
          .otherwise(F.col("status")).alias("decision"),
         F.when(ruled, F.col("d.received_at")).otherwise(F.col("reviewed_at")).alias("decided_at"),

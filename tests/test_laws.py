@@ -143,14 +143,41 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, request, tmp_path,
 def test_saved_listings_stream_equals_batch_with_retries_in_later_files(spark, small_root, tmp_path):
     folder = in_parts(spark, small_root, str(tmp_path / "tables"))
     want = Counter(settle.wishlist_state_job(spark, small_root).collect())
-    assert Counter(streams.stream_wishlist(spark, folder).collect()) == want
-    views = streams.stream_views(spark, folder).agg(F.sum("views")).first()[0]
-    daily = streams.stream_views_daily(spark, folder)
+    assert Counter(streams.stream_wishlist(spark, folder, max_files=1).collect()) == want
+    views = streams.stream_views(spark, folder, max_files=1).agg(F.sum("views")).first()[0]
+    daily = streams.stream_views_daily(spark, folder, max_files=1)
     assert Counter(daily.collect()) == Counter(streams.stream_views_daily(spark, small_root).collect())
     log = cmd.read_log(spark, small_root)
     assert views == log.filter("verb = 'view' AND target_id IS NOT NULL").select("cmd_id").distinct().count()
 
 
+SINKS = {
+    "views_daily": (streams.stream_views_daily, "/added"),
+}
+
+
+@pytest.mark.parametrize("name", SINKS)
+def test_stream_takes_many_small_files_in_one_batch(spark, small_root, tmp_path, name):
+    job, folder = SINKS[name]
+    for table in ("market_commands", "followup_commands", "listings"):
+        load(spark, small_root, table).repartition(5).write.parquet(f"{tmp_path}/t/{table}.parquet")
+    paths = streams.StreamPaths(spark, name, f"{tmp_path}/run")
+    job(spark, f"{tmp_path}/t", paths)
+    assert [f.name for f in (tmp_path / f"run/sink{folder}").glob("batch_id=*")] == ["batch_id=0"]
+
+
+def test_daily_views_count_files_that_come_out_of_order(spark, tmp_path):
+    # Made-up views for the test: the second file is older than the first.
+    for day in (20, 10):
+        at = dt.datetime(2026, 1, day, 12)
+        rows = [(day * 100 + n, at - dt.timedelta(days=n), at - dt.timedelta(days=n), 5, "buyer", "view", 7, "{}") for n in range(12)]
+        spark.createDataFrame(rows, SCHEMAS["market_commands"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/t/market_commands.parquet")
+    days = streams.stream_views_daily(spark, f"{tmp_path}/t", max_files=1).collect()
+    # The 9th and 10th are in both files.
+    assert {r.day_start.day + 100 * r.day_start.month: r.views for r in days} == {
+        **{100 + d: 1 + (d in (9, 10)) for d in range(1, 21)}, 1230: 1, 1231: 1}
+
+
 def test_escrow_alert_waits_three_days_and_ends_with_a_cancellation(spark, tmp_path):
     # Made-up requests for the test: three orders, one cancelled in time, and one a week later that moves time on.
     def at(day):

@@ -152,6 +152,7 @@ def test_saved_listings_stream_equals_batch_with_retries_in_later_files(spark, s
 
 
 SINKS = {
+    "wishlist": (streams.stream_wishlist, ""),
     "views_daily": (streams.stream_views_daily, "/added"),
 }
 

@@ -155,6 +155,7 @@ SINKS = {
     "views": (streams.stream_views, ""),
     "wishlist": (streams.stream_wishlist, ""),
     "views_daily": (streams.stream_views_daily, "/added"),
+    "escrow_timeout": (streams.stream_escrow_timeout, "/clock"),
 }
 
 

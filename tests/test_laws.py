@@ -152,6 +152,7 @@ def test_saved_listings_stream_equals_batch_with_retries_in_later_files(spark, s
 
 
 SINKS = {
+    "dedup": (streams.stream_dedup, ""),
     "views": (streams.stream_views, ""),
     "wishlist": (streams.stream_wishlist, ""),
     "views_daily": (streams.stream_views_daily, "/added"),

@@ -182,6 +182,19 @@ def test_daily_views_count_files_that_come_out_of_order(spark, tmp_path):
         **{100 + d: 1 + (d in (9, 10)) for d in range(1, 21)}, 1230: 1, 1231: 1}
 
 
+def test_passwords_are_hashed_on_all_partitions_and_only_if_accepted(spark):
+    # Made-up registrations for the test; the last address is taken by the first.
+    at = dt.datetime(2026, 1, 1)
+    body = '{"first_name": "Ann", "last_name": "Lee", "email": "a%d@mail.example", "password": "made-up-1", "role": "buyer"}'
+    rows = [(n, at, at + dt.timedelta(seconds=n), None, None, "register", None, body % (n % 39)) for n in range(40)]
+    log = spark.createDataFrame(rows, SCHEMAS["market_commands"])
+    done = settle.seller_onboarding(log, spark.createDataFrame([], SCHEMAS["members"]))
+    found = done.withColumn("part", F.spark_partition_id()).collect()
+    assert len({r.part for r in found}) > 4
+    assert [r.cmd_id for r in found if r.password_hash is None] == [39]
+    assert all(r.accepted == (r.password_hash is not None) for r in found)
+
+
 def test_escrow_alert_waits_three_days_and_ends_with_a_cancellation(spark, tmp_path):
     # Made-up requests for the test: three orders, one cancelled in time, and one a week later that moves time on.
     def at(day):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
-from tradepost.plans import analytics, listings, members, settle
+from tradepost.plans import analytics, behaviour, listings, members, settle
 from tradepost.sources import commands as cmd
 from tradepost.sources.tables import SCHEMAS, load, tables
 from tradepost.streaming import jobs as streams
@@ -195,6 +195,14 @@ def test_passwords_are_hashed_on_all_partitions_and_only_if_accepted(spark):
     assert all(r.accepted == (r.password_hash is not None) for r in found)
 
 
+def test_shared_audiences_are_counted_in_more_tasks_when_there_are_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr(behaviour, "PAIRS_PER_TASK", 20)
+    audience = spark.range(240).selectExpr("id % 12 AS target_id", "id div 12 AS actor_id")
+    pairs = behaviour._shared_members(audience, 5)
+    assert pairs.rdd.getNumPartitions() == 20 * 66 // 20
+    assert Counter(pairs.collect()) == Counter((a, b, 20, 20, 20) for b in range(12) for a in range(b))
+
+
 def test_escrow_alert_waits_three_days_and_ends_with_a_cancellation(spark, tmp_path):
     # Made-up requests for the test: three orders, one cancelled in time, and one a week later that moves time on.
     def at(day):

@@ -3,6 +3,8 @@ and listings that share an audience."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,17 +104,29 @@ FROM p GROUP BY 1, 2
 BLOCK_LISTINGS = 1000
 
 
+# Pairs of listings, one for each member in common, that one task counts.
+PAIRS_PER_TASK = 2_000_000
+
+
 def _shared_members(audience: DataFrame, block: int) -> DataFrame:
-    """(low, high, shared): how many members two listings have in common."""
-    busy = audience.groupBy("actor_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    dealt = audience.join(busy, "actor_id").withColumn("own", F.pmod(F.xxhash64("target_id"), "blocks").cast("int"))
-    left = dealt.select("actor_id", F.col("target_id").alias("a"), F.col("own").alias("i"),
+    """(low, high, shared, low_size, high_size): how many members two listings have in common, and each has."""
+    listings = audience.groupBy("actor_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = listings.agg(F.sum(F.col("n").cast("double") * (F.col("n") - 1) / 2)).first()[0] or 0
+    tasks = max(int(audience.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / PAIRS_PER_TASK))
+    sizes = audience.groupBy("target_id").agg(F.count(F.lit(1)).alias("size"))
+    busy = listings.select("actor_id", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
+    dealt = audience.join(sizes, "target_id").join(busy, "actor_id").withColumn(
+        "own", F.pmod(F.xxhash64("target_id"), "blocks").cast("int"))
+    left = dealt.select("actor_id", F.struct("target_id", "size").alias("a"), F.col("own").alias("i"),
                         F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"))
-    right = dealt.select("actor_id", F.col("target_id").alias("b"), F.col("own").alias("j"),
+    right = dealt.select("actor_id", F.struct("target_id", "size").alias("b"), F.col("own").alias("j"),
                          F.explode(F.sequence(F.lit(0), "own")).alias("i"))
-    met = left.join(right, ["actor_id", "i", "j"]).filter((F.col("i") < F.col("j")) | (F.col("a") < F.col("b")))
-    return met.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(
-        F.count(F.lit(1)).alias("shared"))
+    met = left.join(right, ["actor_id", "i", "j"]).filter(
+        (F.col("a.target_id") != F.col("b.target_id")) & ((F.col("i") < F.col("j")) | (F.col("a.target_id") < F.col("b.target_id"))))
+    low, high = F.least("a", "b"), F.greatest("a", "b")
+    return (met.select(low["target_id"].alias("low"), high["target_id"].alias("high"), low["size"].alias("low_size"),
+                       high["size"].alias("high_size")).repartition(tasks, "low", "high").groupBy("low", "high")
+            .agg(F.count(F.lit(1)).alias("shared"), F.max("low_size").alias("low_size"), F.max("high_size").alias("high_size")))
 
 
 def related_listings(log: DataFrame, listings: DataFrame, top: int = 10, block: int = BLOCK_LISTINGS) -> DataFrame:
@@ -126,13 +140,8 @@ def related_listings(log: DataFrame, listings: DataFrame, top: int = 10, block:
     active = listings.filter(F.col("status") == "active").select(F.col("id").alias("target_id"))
     audience = (log.filter(F.col("verb").isin("view", "save") & F.col("actor_id").isNotNull())
                 .select("target_id", "actor_id").distinct().join(active, "target_id", "left_semi"))
-    sizes = audience.groupBy("target_id").agg(F.count(F.lit(1)).alias("size"))
-
-    def size_of(side):
-        return sizes.select(F.col("target_id").alias(side), F.col("size").alias(f"{side}_size"))
-
-    scored = (_shared_members(audience, block).join(size_of("low"), "low").join(size_of("high"), "high")
-              .withColumn("score", F.col("shared") / (F.col("low_size") + F.col("high_size") - F.col("shared"))))
+    scored = _shared_members(audience, block).withColumn(
+        "score", F.col("shared") / (F.col("low_size") + F.col("high_size") - F.col("shared")))
     both = scored.select("shared", "score", F.explode(F.array(
         F.struct(F.col("low").alias("listing_id"), F.col("high").alias("related_id")),
         F.struct(F.col("high").alias("listing_id"), F.col("low").alias("related_id")))).alias("p"))
